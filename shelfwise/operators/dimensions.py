@@ -87,3 +87,18 @@ def build_dim_time(sales: DataFrame, feedback: DataFrame, stock: DataFrame) -> D
         .unionByName(stock.select(F.col("snapshot_date").alias("date")).distinct())
     )
     return calendar_of(dates)
+
+
+# Reference SQL (DuckDB) over the current sales of the order table.
+def _with_current_sales(body: str) -> str:
+    from shelfwise.sources.sales import CURRENT_SALES_SQL
+
+    return f"with current_sales as ({CURRENT_SALES_SQL})\n{body}"
+
+
+DIM_CUSTOMER_SQL = _with_current_sales("""
+select distinct customer_id, 'Customer ' || customer_id as customer_name,
+       'Address for ' || customer_id as customer_address
+from current_sales
+where customer_id is not null
+""")

@@ -127,3 +127,58 @@ def top_products_monthly_trend(wh: Warehouse, n: int = 5) -> DataFrame:
         .select("product_name", "year", "month", "monthly_quantity", "monthly_revenue")
         .orderBy(F.col("product_name").asc_nulls_last(), "year", "month")
     )
+
+
+# Reference SQL (DuckDB): the sales fact by product name, written join-free
+# from the order table so that it checks the aggregate-then-join plans.
+_SALES_FACT_CTE = """
+with current_sales as (
+    select * from (
+        select *, row_number() over (
+            partition by order_id
+            order by updated_at desc nulls last, quantity_sold desc nulls last, sales_revenue desc nulls last,
+                     customer_id desc nulls last, product_name desc nulls last, order_date desc nulls last) as rn
+        from sales_transactions
+        where order_id is not null)
+    where rn = 1),
+fact as (
+    select * from current_sales where product_name is not null and order_date is not null),
+totals as (
+    select product_name, sum(quantity_sold)::bigint as total_quantity_sold, sum(sales_revenue) as total_revenue,
+           count(distinct order_id) as number_of_orders
+    from fact group by product_name)
+"""
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = _SALES_FACT_CTE + """
+select product_name, total_quantity_sold, total_revenue, number_of_orders
+from totals
+order by total_quantity_sold desc nulls first, product_name
+limit 10
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _SALES_FACT_CTE + """
+select product_name, total_revenue, total_quantity_sold, number_of_orders
+from totals
+order by total_revenue desc nulls first, product_name
+limit 10
+"""
+
+MONTHLY_SALES_BY_PRODUCT_SQL = _SALES_FACT_CTE + """
+select product_name, year(order_date)::int as year, month(order_date)::int as month,
+       sum(quantity_sold)::bigint as monthly_quantity, sum(sales_revenue) as monthly_revenue,
+       count(*) as number_of_orders
+from fact
+group by all
+order by product_name, year, month
+"""
+
+TOP_PRODUCTS_MONTHLY_TREND_SQL = _SALES_FACT_CTE + """,
+top as (
+    select product_name from totals order by total_quantity_sold desc nulls first, product_name limit 5)
+select product_name, year(order_date)::int as year, month(order_date)::int as month,
+       sum(quantity_sold)::bigint as monthly_quantity, sum(sales_revenue) as monthly_revenue
+from fact
+where product_name in (select product_name from top)
+group by all
+order by product_name, year, month
+"""

@@ -73,3 +73,11 @@ def feedback_rejects(raw: DataFrame) -> DataFrame:
     """Lines that ``parse_feedback`` sets aside, with the first reason of
     ``not_object``, ``rating`` and ``date``."""
     return _judged(raw).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
+# Reference SQL (DuckDB).
+READ_FEEDBACK_RAW_SQL = """
+select file_name, line_no, min(received_at) as received_at, arg_min(feedback_json, received_at) as feedback_json
+from feedback_raw
+group by file_name, line_no
+"""

@@ -33,3 +33,23 @@ def current_sales(source: DataFrame) -> DataFrame:
         .agg(latest)
         .select("order_id", *[F.col(f"v.{c}").alias(c) for c in SALES_COLUMNS[1:]])
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+EXTRACT_SALES_SQL = """
+select order_id, customer_id, product_name, quantity_sold, sales_revenue, order_date
+from sales_transactions
+"""
+
+CURRENT_SALES_SQL = """
+select order_id, customer_id, product_name, quantity_sold, sales_revenue, order_date
+from (
+    select *, row_number() over (
+        partition by order_id
+        order by updated_at desc nulls last, quantity_sold desc nulls last, sales_revenue desc nulls last,
+                 customer_id desc nulls last, product_name desc nulls last, order_date desc nulls last) as rn
+    from sales_transactions
+    where order_id is not null
+)
+where rn = 1
+"""
