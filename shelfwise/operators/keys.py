@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +24,25 @@ def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[str]) -> Data
     its partition comes from ``monotonically_increasing_id``; a partition's
     offset is the row count of the partitions before it.  The tagged rows are
     checkpointed first so that the sampled ranges, and therefore the
-    positions, stay fixed between the counting job and the numbering.  The
+    positions, stay fixed between the counting job and the numbering; the
+    input is persisted only while the ranges are sampled and checkpointed,
+    so it is computed once.  The
     offset table has one row per partition, so broadcasting it is bounded.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     sort_cols = _sort_columns(order_by)
-    tagged = (
-        df.repartitionByRange(*sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (
+            source.repartitionByRange(*sort_cols)
+            .sortWithinPartitions(*sort_cols)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     counts = tagged.groupBy("_part").count().collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import exact_ratio
 from shelfwise.plans.inventory_reports import latest_snapshot, snapshot_groups
-from shelfwise.plans.totals import names, review_totals, sales_totals, with_calendar
+from shelfwise.plans.totals import review_totals, sales_totals, with_calendar
 from shelfwise.plans.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def _ranked(df: DataFrame, measure: str, n: int, *tie_breaks: str) -> DataFrame:
 
 
 def _named_totals(wh: Warehouse) -> DataFrame:
-    return sales_totals(wh.fact_sales).join(names(wh.dim_product), "product_id")
+    return sales_totals(wh.fact_sales).join(wh.product_names, "product_id")
 
 
 def top_products_by_quantity(wh: Warehouse, n: int = 10) -> DataFrame:
@@ -103,7 +103,7 @@ def monthly_sales_by_product(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("number_of_orders"),
     )
     return (
-        monthly.join(names(wh.dim_product), "product_id")
+        monthly.join(wh.product_names, "product_id")
         .select("product_name", "year", "month", "monthly_quantity", "monthly_revenue", "number_of_orders")
         .orderBy(F.col("product_name").asc_nulls_last(), "year", "month")
     )

@@ -42,7 +42,3 @@ def with_calendar(fact: DataFrame) -> DataFrame:
     ``dim_time`` on it, without a join."""
     d = date_of_time_key(F.col("time_id"))
     return fact.withColumn("year", F.year(d)).withColumn("month", F.month(d)).withColumn("quarter", F.quarter(d))
-
-
-def names(dim_product: DataFrame) -> DataFrame:
-    return dim_product.select("product_id", "product_name")

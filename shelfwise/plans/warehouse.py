@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,12 @@ from shelfwise.operators.dimensions import (
     build_dim_time,
     supplier_product_map,
 )
-from shelfwise.operators.facts import build_fact_feedback, build_fact_inventory, build_fact_inventory_from_counts
+from shelfwise.operators.facts import (
+    build_fact_feedback,
+    build_fact_inventory,
+    build_fact_inventory_from_counts,
+    build_fact_sales,
+)
 
 
 @dataclass
@@ -33,8 +39,9 @@ class Staging:
 
 @dataclass
 class Warehouse:
-    """The seven warehouse tables.  Product names are unique in
-    ``dim_product``, so reports may aggregate by ``product_id``."""
+    """The seven warehouse tables, for instance as read back from storage.
+    Product names are unique in ``dim_product``, so reports may aggregate by
+    ``product_id``.  Reports accept this or a :class:`WarehouseBuild`."""
 
     dim_customer: DataFrame
     dim_supplier: DataFrame
@@ -47,30 +54,77 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
+    @property
+    def product_names(self) -> DataFrame:
+        return self.dim_product.select("product_id", "product_name")
+
+
+class WarehouseBuild:
+    """Builds each table on first use and keeps it, so a report that reads
+    three tables never pays for numbering the other four."""
+
+    def __init__(self, staging: Staging, with_ids: bool, inventory_from_counts: bool):
+        self._staging = staging
+        self._with_ids = with_ids
+        self._from_counts = inventory_from_counts and staging.inventory_counts is not None
+
+    @cached_property
+    def dim_supplier(self) -> DataFrame:
+        return build_dim_supplier(self._staging.stock_list)
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        suppliers = supplier_product_map(self._staging.stock_list, self.dim_supplier)
+        return build_dim_product(self._staging.sales, suppliers)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return build_dim_customer(self._staging.sales)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        st = self._staging
+        return build_dim_time(st.sales, st.feedback, st.stock_list)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return build_fact_sales(self._staging.sales, self._product_keys)
+
+    @cached_property
+    def fact_feedback(self) -> DataFrame:
+        return build_fact_feedback(self._staging.feedback, self._product_keys, with_ids=self._with_ids)
+
+    @cached_property
+    def fact_inventory(self) -> DataFrame:
+        st = self._staging
+        if self._from_counts:
+            return build_fact_inventory_from_counts(st.inventory_counts, st.stock_list, self._product_keys,
+                                                    with_ids=self._with_ids)
+        return build_fact_inventory(st.stock_list, self._product_keys, with_ids=self._with_ids)
+
+    @property
+    def product_names(self) -> DataFrame:
+        """product_id and product_name, all that reports read of products."""
+        return self._product_keys
+
+    @cached_property
+    def _product_keys(self) -> DataFrame:
+        """Product ids by name.  Facts need only these two columns, which do
+        not depend on the supplier mapping, so the supplier dimension is
+        built only when a caller asks for it or for ``dim_product``."""
+        if "dim_product" in self.__dict__:
+            return self.dim_product.select("product_id", "product_name")
+        return build_dim_product(self._staging.sales).select("product_id", "product_name")
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {f.name: getattr(self, f.name) for f in fields(Warehouse)}
+
 
-def build_warehouse(staging: Staging, with_ids: bool = True, inventory_from_counts: bool = False) -> Warehouse:
+def build_warehouse(staging: Staging, with_ids: bool = True, inventory_from_counts: bool = False) -> WarehouseBuild:
     """Load dimensions, then facts, from staging.
 
-    The product dimension is numbered once (an eager checkpointed job) and
-    then reused by every fact.  ``with_ids=False`` skips numbering the review
-    and stock facts, which no report reads.
+    Tables are built on first use.  The product ids are numbered once (an
+    eager, checkpointed job) and shared by every fact.  ``with_ids=False``
+    skips numbering the review and stock facts, which no report reads.
     """
-    from shelfwise.operators.facts import build_fact_sales
-
-    dim_supplier = build_dim_supplier(staging.stock_list)
-    dim_product = build_dim_product(staging.sales, supplier_product_map(staging.stock_list, dim_supplier))
-    if inventory_from_counts and staging.inventory_counts is not None:
-        fact_inventory = build_fact_inventory_from_counts(
-            staging.inventory_counts, staging.stock_list, dim_product, with_ids=with_ids
-        )
-    else:
-        fact_inventory = build_fact_inventory(staging.stock_list, dim_product, with_ids=with_ids)
-    return Warehouse(
-        dim_customer=build_dim_customer(staging.sales),
-        dim_supplier=dim_supplier,
-        dim_product=dim_product,
-        dim_time=build_dim_time(staging.sales, staging.feedback, staging.stock_list),
-        fact_sales=build_fact_sales(staging.sales, dim_product),
-        fact_feedback=build_fact_feedback(staging.feedback, dim_product, with_ids=with_ids),
-        fact_inventory=fact_inventory,
-    )
+    return WarehouseBuild(staging, with_ids, inventory_from_counts)

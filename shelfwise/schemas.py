@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
@@ -119,3 +120,15 @@ LENGTH_LIMITS = {
 }
 # Columns that are 64-bit by design; every other integer column is 32-bit.
 WIDE_INTEGER_COLUMNS = {"supplier_id", "product_id", "time_id", "feedback_id", "inventory_id"}
+
+# Raw input tables, read with these schemas instead of inferring them.
+RAW_SCHEMAS = {
+    "sales_transactions": _schema(*[(f.name, f.dataType) for f in STAGING_SALES.fields], ("updated_at", TimestampType())),
+    "sales_export_lines": _schema(("file_name", StringType()), ("line_no", IntegerType()), ("line", StringType())),
+    "feedback_raw": _schema(
+        ("file_name", StringType()), ("line_no", IntegerType()),
+        ("received_at", TimestampType()), ("feedback_json", StringType()),
+    ),
+    "stock_list_lines": _schema(("file_name", StringType()), ("line_no", IntegerType()), ("line", StringType())),
+    "inventory_lines": _schema(("file_name", StringType()), ("line_no", IntegerType()), ("line", StringType())),
+}

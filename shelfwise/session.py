@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one input table stored as ``<tables_dir>/<name>.parquet``, with
+    its declared schema when it is one of the raw feeds."""
+    from shelfwise.schemas import RAW_SCHEMAS
+
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
