@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A whole well-formed CSV line: fields separated by commas.
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
-# A comma that is followed by an even number of quotes lies outside quotes.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; with a comma put before the line, every
+# field of a well-formed line is one such match, found in linear time.
+_COMMA_FIELD = rf",({_FIELD})"
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _REVENUE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -54,7 +55,7 @@ def csv_line_is_well_formed(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The raw fields of a well-formed CSV line, quotes still on."""
-    return F.split(line, _SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_FIELD), 1)
 
 
 def unquote_csv_field(raw: Column) -> Column:

@@ -38,14 +38,24 @@ def _field(i: int) -> Column:
 
 
 def _judge(df: DataFrame, parsed: dict[str, Column], checks: list[Column]) -> DataFrame:
+    """One row per line with its parsed values and ``_reason`` (NULL when
+    accepted).
+
+    The parsed line is built as one struct and unpacked with ``inline``.
+    A filter on ``_reason`` then stays above the Generate, so the field
+    split is evaluated once per line; filtering a plain projection would let
+    Catalyst inline the split into every field reference of the predicate.
+    """
     ok = F.lit(True)
     for check in checks:
         ok = ok & check
-    return df.select(
-        "file_name", "line_no", "line", "_shaped",
+    reason = F.when(~F.col("_shaped"), F.lit("field_count")).when(~ok, F.lit("value"))
+    record = F.struct(
+        F.col("file_name"), F.col("line_no"), F.col("line"),
         *[expr.alias(name) for name, expr in parsed.items()],
-        F.when(~F.col("_shaped"), F.lit("field_count")).when(~ok, F.lit("value")).alias("_reason"),
+        reason.alias("_reason"),
     )
+    return df.select(F.inline(F.array(record)))
 
 
 def _sales_export_parsed(lines: DataFrame) -> DataFrame:

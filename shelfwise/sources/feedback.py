@@ -46,9 +46,9 @@ def _judged(raw: DataFrame) -> DataFrame:
         .when(rating_text.isNotNull() & rating.isNull(), F.lit("rating"))
         .when(date_text.isNotNull() & feedback_date.isNull(), F.lit("date"))
     )
-    return raw.withColumn("_doc", doc).select(
-        "file_name",
-        "line_no",
+    record = F.struct(
+        F.col("file_name"),
+        F.col("line_no"),
         F.col("_doc.Customer_ID").alias("customer_id"),
         F.col("_doc.Product_ID").alias("product_name"),
         rating.alias("rating"),
@@ -56,6 +56,9 @@ def _judged(raw: DataFrame) -> DataFrame:
         feedback_date.alias("feedback_date"),
         reason.alias("reason"),
     )
+    # Unpacking one struct with inline keeps a later filter on the reason
+    # above the Generate, so each document is parsed once.
+    return raw.withColumn("_doc", doc).select(F.inline(F.array(record)))
 
 
 def parse_feedback(raw: DataFrame) -> DataFrame:
