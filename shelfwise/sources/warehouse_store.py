@@ -26,7 +26,8 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 def read_warehouse_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one stored table with its declared schema (a partition column
     would otherwise come back with an inferred type)."""
-    return spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(os.path.join(path, table))
+    schema = WAREHOUSE_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(os.path.join(path, table)).select(*schema.fieldNames())
 
 
 def write_warehouse(tables: dict[str, DataFrame], path: str, overwrite: bool = False) -> DataFrame:
