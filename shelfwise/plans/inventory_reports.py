@@ -101,9 +101,10 @@ def stock_turnover(wh: Warehouse, fan_out: bool = True) -> DataFrame:
     at zero or unknown stock and for products without sales.  Highest first."""
     m = F.col("m")
     total = _times(m, F.col("total_quantity_sold"), fan_out)
+    totals = sales_totals(wh.fact_sales)
     return (
         _current(wh)
-        .join(sales_totals(wh.fact_sales), "product_id", "left")
+        .join(totals, "product_id", "left")
         .select(*BASE, total.alias("total_quantity_sold"))
         .withColumn("stock_turnover_ratio", exact_ratio(F.col("total_quantity_sold"), F.col("current_stock")))
         .orderBy(F.col("stock_turnover_ratio").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in BASE])
@@ -187,9 +188,10 @@ def sales_velocity(wh: Warehouse, months: str = "month_of_year", fan_out: bool =
     m = F.col("m")
     total = _times(m, F.col("total_quantity_sold"), fan_out)
     n_months = F.coalesce(F.col("number_of_months"), F.lit(0))
+    velocity = _velocity_inputs(wh, months)
     return (
         _current(wh)
-        .join(_velocity_inputs(wh, months), "product_id", "left")
+        .join(velocity, "product_id", "left")
         .select(*BASE, total.alias("total_quantity_sold"), n_months.alias("number_of_months"))
         .withColumn("monthly_sales_average", exact_ratio(F.col("total_quantity_sold"), F.col("number_of_months")))
         .withColumn(
@@ -227,6 +229,7 @@ def critical_inventory(wh: Warehouse, min_sold: int = 100, buffer: float = 1.5,
     total = _times(m, F.col("total_quantity_sold"), fan_out)
     revenue = _decimal_times(m, F.col("total_revenue"), fan_out)
     stock, reorder, sold = F.col("current_stock"), F.col("reorder_point"), F.col("total_quantity_sold")
+    totals = sales_totals(wh.fact_sales)
     status = (
         F.when((sold > min_sold) & (stock <= reorder), F.lit("Critical"))
         .when((sold > min_sold) & (stock <= _buffered(reorder, buffer)), F.lit("Warning"))
@@ -234,7 +237,7 @@ def critical_inventory(wh: Warehouse, min_sold: int = 100, buffer: float = 1.5,
     )
     return (
         _current(wh)
-        .join(sales_totals(wh.fact_sales), "product_id", "left")
+        .join(totals, "product_id", "left")
         .select(*BASE, total.alias("total_quantity_sold"), revenue.alias("total_revenue"))
         .withColumn("inventory_status", status)
         .orderBy("inventory_status", F.col("total_quantity_sold").desc_nulls_first(),

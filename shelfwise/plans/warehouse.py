@@ -68,6 +68,18 @@ class WarehouseBuild:
         self._with_ids = with_ids
         self._from_counts = inventory_from_counts and staging.inventory_counts is not None
 
+    @cached_property
+    def _sales(self) -> DataFrame:
+        """Sales staging, checkpointed when the sales fact is first built.
+        Finding the current version of each order costs a full shuffle, and
+        the product ids and the fact both read it; tables built afterwards
+        reuse the checkpoint.  A caller that never reads the sales fact
+        (the stock reports) never pays for writing it."""
+        return self._staging.sales.checkpoint(eager=True)
+
+    def _sales_source(self) -> DataFrame:
+        return self.__dict__.get("_sales", self._staging.sales)
+
     @cached_property
     def dim_supplier(self) -> DataFrame:
         return build_dim_supplier(self._staging.stock_list)
@@ -75,20 +87,21 @@ class WarehouseBuild:
     @cached_property
     def dim_product(self) -> DataFrame:
         suppliers = supplier_product_map(self._staging.stock_list, self.dim_supplier)
-        return build_dim_product(self._staging.sales, suppliers)
+        return build_dim_product(self._sales_source(), suppliers)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return build_dim_customer(self._staging.sales)
+        return build_dim_customer(self._sales_source())
 
     @cached_property
     def dim_time(self) -> DataFrame:
         st = self._staging
-        return build_dim_time(st.sales, st.feedback, st.stock_list)
+        return build_dim_time(self._sales_source(), st.feedback, st.stock_list)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return build_fact_sales(self._staging.sales, self._product_keys)
+        sales = self._sales
+        return build_fact_sales(sales, self._product_keys)
 
     @cached_property
     def fact_feedback(self) -> DataFrame:
@@ -114,7 +127,7 @@ class WarehouseBuild:
         built only when a caller asks for it or for ``dim_product``."""
         if "dim_product" in self.__dict__:
             return self.dim_product.select("product_id", "product_name")
-        return build_dim_product(self._staging.sales).select("product_id", "product_name")
+        return build_dim_product(self._sales_source()).select("product_id", "product_name")
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(Warehouse)}
