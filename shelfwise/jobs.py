@@ -216,6 +216,10 @@ def monthly_sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.monthly_sales_by_product(warehouse(spark, tables_dir))
 
 
+def product_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.product_sales_share(warehouse(spark, tables_dir))
+
+
 # Stock reports
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,6 +129,41 @@ def top_products_monthly_trend(wh: Warehouse, n: int = 5) -> DataFrame:
     )
 
 
+
+def product_sales_share(wh: Warehouse) -> DataFrame:
+    """Each product's share of all units and of all revenue sold in each
+    calendar month with sales, for assortment reviews.
+
+    Both aggregates are partial on the map side.  Month totals come straight
+    from the fact, one row per task and calendar month, so their shuffle is
+    tiny and broadcasting them is bounded by the span of the calendar, not by
+    the number of orders or products; the share join then needs no shuffle
+    on the month, which would put every product of a month into one task.
+    Shares are fractions in [0, 1] as doubles; NULL when the product's or the
+    month's sum is NULL or the month's sum is 0.
+    """
+    fact = with_calendar(wh.fact_sales)
+    monthly = fact.groupBy("product_id", "year", "month").agg(
+        F.sum("quantity_sold").alias("monthly_quantity"),
+        F.sum("sales_revenue").alias("monthly_revenue"),
+    )
+    month_totals = fact.groupBy("year", "month").agg(
+        F.sum("quantity_sold").alias("month_quantity"),
+        F.sum("sales_revenue").alias("month_revenue"),
+    )
+    shares = monthly.join(F.broadcast(month_totals), ["year", "month"]).select(
+        "product_id", "year", "month", "monthly_quantity", "monthly_revenue",
+        (F.col("monthly_quantity").cast("double") / F.nullif(F.col("month_quantity"), F.lit(0)).cast("double"))
+        .alias("unit_share"),
+        (F.col("monthly_revenue").cast("double") / F.nullif(F.col("month_revenue"), F.lit(0)).cast("double"))
+        .alias("revenue_share"),
+    )
+    return (
+        shares.join(wh.product_names, "product_id")
+        .select("product_name", "year", "month", "monthly_quantity", "monthly_revenue", "unit_share", "revenue_share")
+        .orderBy("year", "month", F.col("product_name").asc_nulls_last())
+    )
+
 # Reference SQL (DuckDB): the sales fact by product name, written join-free
 # from the order table so that it checks the aggregate-then-join plans.
 _SALES_FACT_CTE = """

@@ -99,3 +99,26 @@ def test_primary_keys_clean_and_foreign_keys_report_reviewers(spark, sf001):
     assert jobs.check_primary_keys(spark, sf001).count() == 0
     fk = jobs.check_foreign_keys(spark, sf001)
     assert fk.where((F.col("table_name") == "fact_feedback") & (F.col("column_name") == "customer_id")).count() > 0
+
+
+def test_product_sales_share_divides_monthly_sales_by_month_totals(spark, sf001):
+    monthly = _rows(jobs.monthly_sales_by_product(spark, sf001))
+    units, revenue = defaultdict(int), defaultdict(int)
+    for _, year, month, q, r, _ in monthly:
+        units[(year, month)] += q or 0
+        revenue[(year, month)] += r or 0
+    expected = {}
+    for name, year, month, q, r, _ in monthly:
+        u_total, r_total = units[(year, month)], revenue[(year, month)]
+        expected[(name, year, month)] = (q, r, q / u_total if q is not None and u_total else None,
+                                         float(r) / float(r_total) if r is not None and r_total else None)
+    shares = _rows(jobs.product_sales_share(spark, sf001))
+    assert len(shares) == len(expected)
+    sums = defaultdict(float)
+    for name, year, month, q, r, unit_share, revenue_share in shares:
+        eq, er, eu, ers = expected[(name, year, month)]
+        assert (q, r) == (eq, er)
+        assert unit_share == (eu if eu is None else pytest.approx(eu, rel=1e-9))
+        assert revenue_share == (ers if ers is None else pytest.approx(ers, rel=1e-9))
+        sums[(year, month)] += unit_share or 0.0
+    assert all(s == pytest.approx(1.0, rel=1e-9) for s in sums.values())
