@@ -220,6 +220,10 @@ def product_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.product_sales_share(warehouse(spark, tables_dir))
 
 
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.customer_repeat_rate(warehouse(spark, tables_dir))
+
+
 # Stock reports
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,6 +164,30 @@ def product_sales_share(wh: Warehouse) -> DataFrame:
         .orderBy("year", "month", F.col("product_name").asc_nulls_last())
     )
 
+
+def customer_repeat_rate(wh: Warehouse) -> DataFrame:
+    """Per calendar month with sales: customers with at least one current
+    order, those with more than one, and the repeat customers' percentage.
+
+    Orders without a customer id are left out, since they cannot be told
+    apart.  Orders are counted per customer and month first (partial on the
+    map side, shuffled by customer), then the month counts are summed, again
+    partially, so a busy customer or month costs one row per task."""
+    per_customer = (
+        with_calendar(wh.fact_sales.where(F.col("customer_id").isNotNull()))
+        .groupBy("customer_id", "year", "month")
+        .agg(F.count("order_id").alias("orders"))
+    )
+    return (
+        per_customer.groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.count(F.when(F.col("orders") > 1, True)).alias("repeat_customers"),
+        )
+        .withColumn("repeat_pct", exact_ratio(F.col("repeat_customers") * 100, F.col("active_customers")))
+        .orderBy("year", "month")
+    )
+
 # Reference SQL (DuckDB): the sales fact by product name, written join-free
 # from the order table so that it checks the aggregate-then-join plans.
 _SALES_FACT_CTE = """

@@ -1,5 +1,6 @@
 """Laws that tie the reports and loads together, checked at sf0.01."""
 
+import datetime
 from collections import defaultdict
 
 import pytest
@@ -122,3 +123,21 @@ def test_product_sales_share_divides_monthly_sales_by_month_totals(spark, sf001)
         assert revenue_share == (ers if ers is None else pytest.approx(ers, rel=1e-9))
         sums[(year, month)] += unit_share or 0.0
     assert all(s == pytest.approx(1.0, rel=1e-9) for s in sums.values())
+
+
+def test_customer_repeat_rate_counts_orders_per_customer_and_month(spark, sf001):
+    fact = jobs.build_fact_sales(spark, sf001).select("customer_id", "time_id").collect()
+    orders = defaultdict(int)
+    for customer, time_id in fact:
+        if customer is not None:
+            d = datetime.date(1970, 1, 1) + datetime.timedelta(days=time_id // 86400)
+            orders[(d.year, d.month, customer)] += 1
+    active, repeat = defaultdict(int), defaultdict(int)
+    for (year, month, _), n in orders.items():
+        active[(year, month)] += 1
+        repeat[(year, month)] += n > 1
+    expected = sorted((y, m, active[(y, m)], repeat[(y, m)], round(100 * repeat[(y, m)] / active[(y, m)], 2))
+                      for (y, m) in active)
+    got = [(y, m, a, r, float(p)) for y, m, a, r, p in _rows(jobs.customer_repeat_rate(spark, sf001))]
+    assert [g[:4] for g in got] == [e[:4] for e in expected]
+    assert all(abs(g[4] - e[4]) <= 0.005 for g, e in zip(got, expected))
