@@ -53,7 +53,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         hashes = WordHashes()
 
         def work(ids, texts):
-            words, ends = hashes.of(texts, lower=False)
+            words, ends = hashes.of(texts, table=None)
             repeated = _repeated_words(words, ends)
             rows = []
             for text in texts:

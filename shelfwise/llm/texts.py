@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Also turns ASCII punctuation into spaces.
+LOWER_WORDS = LOWER.translate(bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32))
 #: Text bytes that are worked on at once; one longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
 #: Distinct words a task remembers before it starts afresh.
@@ -68,21 +70,26 @@ def batch_of(names: list[str], *columns) -> pa.RecordBatch:
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words, or of their first ``cut`` bytes, each computed
+    once."""
+
+    def __init__(self, cut: int | None = None):
+        super().__init__()
+        self.cut = cut
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = xxhash.xxh3_64_intdigest(word[: self.cut])
         return value
 
-    def of(self, texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, texts: list[bytes], table: bytes | None = LOWER) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words of the texts, split at ASCII white space,
-        and where each text's words begin and end.  ``lower`` first turns A-Z
-        into lower case."""
+        and where each text's words begin and end.  ``table`` first translates
+        each byte."""
         if len(self) > MOST_REMEMBERED:
             self.clear()
         parts, ends = [], [0]
         for text in texts:
-            words = (text.translate(LOWER) if lower else text).split()
+            words = text.translate(table).split()
             parts.append(np.fromiter(map(self.__getitem__, words), np.uint64, len(words)))
             ends.append(ends[-1] + len(words))
         return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.array(ends)
@@ -116,3 +123,12 @@ def windows(hashes: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarra
     text_end = ends[np.searchsorted(ends, first, side="right")]
     first = first[first + width <= text_end]
     return mix(rolled[first]), first
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, most_rows: int, id_column: str = "doc_id") -> DataFrame:
+    """At most ``most_rows`` labelled documents, chosen by a hash of their id,
+    with the label as ``label``.  The chosen labels are few, so they are sent
+    to the documents."""
+    order = F.xxhash64(id_column)
+    chosen = labels.where(F.col(label_column).isNotNull()).select(id_column, F.col(label_column).cast("double").alias("label"))
+    return docs.join(F.broadcast(chosen.orderBy(order, id_column, "label").limit(most_rows)), id_column)
