@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, packing, quality_rules, topk_search
+from shelfwise.llm import byte_pairs, packing, quality_model, quality_rules, topk_search, toxicity
 from shelfwise.session import read_table
 
 
@@ -47,3 +47,25 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and the latest policy's verdict for every document."""
     rows = quality_rules.ledger(read_table(spark, tables_dir, "documents"))
     return rows.withColumn("base_failed", ~quality_rules.passes("base")).withColumn("kept", quality_rules.passes())
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Documents whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def _verdict(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a fifth of the labels is held out."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _held_out(5, 0)
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return _verdict(toxicity.score(spark, docs, model), held_out)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a third of the labels is held out."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _held_out(3, 1)
+    return _verdict(quality_model.score(spark, docs, read_table(spark, tables_dir, "labels").where(~held_out)), held_out)
