@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, packing, quality_model, quality_rules, topk_search, toxicity
+from shelfwise.llm import byte_pairs, language_id, language_model, packing, quality_model, quality_rules, topk_search, toxicity
 from shelfwise.session import read_table
 
 
@@ -69,3 +69,29 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality; a third of the labels is held out."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _held_out(3, 1)
     return _verdict(quality_model.score(spark, docs, read_table(spark, tables_dir, "labels").where(~held_out)), held_out)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model learned from nine tenths of them."""
+    held_out = _held_out(10, 0)
+    return language_model.score(spark, read_table(spark, tables_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document and every web page.
+
+    A document's declared language is its ``lang`` and its host the source; a
+    page declares its own in the markup.  ``doc_id`` or ``page_id`` is null.
+    """
+    nothing = F.lit(None).cast("string")
+    docs = read_table(spark, tables_dir, "documents").select(
+        F.struct(F.col("doc_id"), F.lit(None).cast("long").alias("page_id")).alias("item"),
+        "text", F.lower("lang").alias("declared"), F.col("source").alias("host"), nothing.alias("domain"), nothing.alias("suffix"),
+    )
+    host, domain, suffix = language_id.web_address("url")
+    declared = F.lower(F.substring(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([A-Za-z]{2})", 1), 1, 2))
+    pages = read_table(spark, tables_dir, "pages").select(
+        F.struct(F.lit(None).cast("long").alias("doc_id"), F.col("page_id")).alias("item"),
+        language_id.page_text("html").alias("text"), declared.alias("declared"), host.alias("host"), domain.alias("domain"), suffix.alias("suffix"),
+    )
+    return language_id.identify(spark, docs.unionByName(pages), id_column="item").select("item.*", "language", "probability", "accepted")
