@@ -8,11 +8,12 @@ vocabularies comes from the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, language_id, language_model, packing, quality_model, quality_rules, topk_search, toxicity
+from shelfwise.llm import byte_pairs, language_id, language_model, packing, quality_model, quality_rules, shingle_join, surrogates, topk_search, toxicity
 from shelfwise.session import read_table
 
 
@@ -95,3 +96,15 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         language_id.page_text("html").alias("text"), declared.alias("declared"), host.alias("host"), domain.alias("domain"), suffix.alias("suffix"),
     )
     return language_id.identify(spark, docs.unionByName(pages), id_column="item").select("item.*", "language", "probability", "accepted")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with surrogates for personal data.  Without a key in
+    SURROGATE_KEY, each run has surrogates of its own."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_entities(spark, read_table(spark, tables_dir, "documents"), key)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's shingle set and the group of near copies it belongs to."""
+    return shingle_join.near_copy_groups(spark, read_table(spark, tables_dir, "documents"))
