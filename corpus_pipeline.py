@@ -1,5 +1,74 @@
-"""A text corpus made ready for training, stage by stage."""
+"""A text corpus made ready for training, stage by stage.
+
+Each stage takes the documents that the one before kept.  All but the last
+return documents with the columns that they had; the last returns the packed
+sequences.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+import os
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.llm import language_id, packing, quality_rules, shingle_join, surrogates
+from shelfwise.llm.jobs import vocabulary_path
+from shelfwise.session import read_table, scratch_path
+
+
+def _without(spark: SparkSession, docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
+    """Documents but for the rejected.  Their ids are stored first, so that
+    Spark knows whether they are few enough to be sent to the documents."""
+    path = scratch_path(spark, "rejected")
+    judged.where(rejected & F.col("doc_id").isNotNull()).select("doc_id").write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps documents whose language is clear.  Null and empty texts have none."""
+    nothing = F.lit(None).cast("string")
+    items = docs.select("doc_id", "text", F.lower("lang").alias("declared"), F.col("source").alias("host"), nothing.alias("domain"), nothing.alias("suffix"))
+    return _without(spark, docs, language_id.identify(spark, items), ~F.col("accepted"))
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps documents that pass the latest quality policy."""
+    return _without(spark, docs, quality_rules.ledger(docs), ~quality_rules.passes())
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest id of each group of near copies."""
+    return _without(spark, docs, shingle_join.near_copy_groups(spark, docs), F.col("doc_id") != F.col("component_id"))
+
+
+def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Puts surrogates in the place of personal data and counts characters anew."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    changed = surrogates.replace_entities(spark, docs, key)
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Packs the tokens of all documents into training sequences."""
+    return packing.pack_documents(spark, docs, vocabulary_path())
+
+
+STAGES = [
+    ("language", known_language),
+    ("quality rules", good_quality),
+    ("near copies", one_of_each_group),
+    ("personal data", no_personal_data),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over ``documents``; each result is stored and read again."""
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        path = scratch_path(spark, "stage")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
