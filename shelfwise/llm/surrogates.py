@@ -10,6 +10,8 @@ the corpus, are drawn again.  Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +20,19 @@ from shelfwise.session import scratch_path
 #: Titles after which a capitalised word is a person's name.
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Г-н|Г-жа"
 
-#: What counts as personal data or as a secret.  No part can run over a long
-#: text more than once.
+#: What counts as personal data or as a secret.  Each starts where no ASCII
+#: word goes on.  Cheap conditions come first, so that most words are passed
+#: over quickly, and no part can run over a long text more than once.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
-    "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "card": r"(?<![\w.-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
-    "access key": r"(?<!\w)A(?:KIA|SIA)[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,128}",
-    "name": rf"(?<=(?<!\w)(?:{TITLES})\.? )\p{{Lu}}[\p{{L}}'-]{{1,40}}",
+    "email": r"(?<![.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "phone": r"(?<!\+)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "address": r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
+    "card": r"(?<![.-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
+    "access key": r"A(?:KIA|SIA)[0-9A-Z]{16}(?!\w)",
+    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,128}",
+    "name": rf"(?<= )(?=\p{{Lu}})(?<=(?<!\w)(?:{TITLES})\.? )\p{{Lu}}[\p{{L}}'-]{{1,40}}",
 }
-ANY = "(?:" + "|".join(PATTERNS.values()) + ")"
+ANY = r"(?<!\w)(?:" + "|".join(PATTERNS.values()) + ")"
 
 #: Letters that take each other's place, by script.
 LETTERS = {
@@ -84,15 +87,15 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
     return F.transform(F.array(digest), from_digest)[0]
 
 
-def entities(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+def border(key: str) -> str:
+    """What is put on both sides of an entity; no text has it by chance."""
+    return "\u0001" + hashlib.sha256(f"border {key}".encode()).hexdigest()[:24] + "\u0001"
 
 
-def drawn_again(spark: SparkSession, docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
+def drawn_again(spark: SparkSession, found: DataFrame, key: str) -> DataFrame:
     """``entity`` (in lower case) and ``draw`` of the entities whose first
-    surrogate is taken.  Each distinct entity is looked at once, however many
-    texts have it."""
-    found = docs.select(F.explode(entities(F.col(text_column))).alias("spelling"))
+    surrogate is taken.  ``found`` has a ``spelling`` for every occurrence;
+    each distinct entity is looked at once, however many texts have it."""
     known = found.groupBy(F.lower("spelling").alias("entity")).agg(F.min("spelling").alias("spelling"), F.lit(0).alias("draw"))
     for _ in range(MOST_DRAWS):
         path = scratch_path(spark, "entities")
@@ -115,19 +118,29 @@ def replace_entities(spark: SparkSession, docs: DataFrame, key: str, id_column:
     """``docs`` with a surrogate in the place of every entity in the text.
 
     All rows and columns stay, in any number and order; null and empty texts
-    stay as they are, and repeated rows are changed alike.
+    stay as they are, and repeated rows are changed alike.  The texts are
+    searched once and stored below the shared checkpoint folder with their
+    entities between borders.
     """
+    side = border(key)
+    path = scratch_path(spark, "bordered")
+    docs.withColumn(text_column, F.regexp_replace(text_column, f"({ANY})", f"{side}$1{side}")).write.parquet(path)
+    rows = spark.read.parquet(path)
+
     text = F.col(text_column)
-    again = drawn_again(spark, docs, key, text_column)
+    parts = F.split(text, side, -1)  # every second one is an entity
+    spellings = F.filter(parts, lambda _, n: n % 2 == 1)
+    hit = rows.where(text.contains(side)).select(F.col(id_column).alias("id"), F.explode(spellings).alias("spelling"))
+    again = drawn_again(spark, hit, key)
+    draws, no_draws = "_" * (1 + max(map(len, rows.columns))), F.create_map().cast("map<string,int>")
     if again.isEmpty():
-        draws = F.create_map().cast("map<string,int>")
-        rows = docs
-    else:  # only these texts need to know
-        hit = docs.select(F.col(id_column).alias("_of"), F.explode(F.array_distinct(F.transform(entities(text), F.lower))).alias("entity"))
-        by_text = hit.join(again, "entity").groupBy("_of").agg(F.map_from_entries(F.collect_set(F.struct("entity", "draw"))).alias("_draws"))
-        rows = docs.join(by_text, docs[id_column].eqNullSafe(by_text["_of"]), "left").drop("_of")
-        draws = F.coalesce("_draws", F.create_map().cast("map<string,int>"))
-    new = F.transform(entities(text), lambda e: surrogate(e, key, F.coalesce(F.try_element_at(draws, F.lower(e)), F.lit(0))))
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return rows.withColumn(text_column, F.when(text.rlike(ANY), joined).otherwise(text)).drop("_draws")
+        rows = rows.withColumn(draws, no_draws)
+    else:  # Only these texts need to know.  Once they are stored, Spark knows how few they are.
+        path = scratch_path(spark, "draws")
+        of_text = F.map_from_entries(F.collect_set(F.struct("entity", "draw")))
+        hit.select("id", F.lower("spelling").alias("entity")).join(again, "entity").groupBy("id").agg(of_text.alias(draws)).write.parquet(path)
+        by_text = spark.read.parquet(path).withColumnRenamed("id", draws + "id")
+        rows = rows.join(by_text, F.col(id_column).eqNullSafe(F.col(draws + "id")), "left")
+    draw = lambda entity: F.coalesce(F.try_element_at(F.coalesce(draws, no_draws), F.lower(entity)), F.lit(0))
+    new = F.transform(parts, lambda part, n: F.when(n % 2 == 1, surrogate(part, key, draw(part))).otherwise(part))
+    return rows.withColumn(text_column, F.when(text.contains(side), F.array_join(new, "")).otherwise(text)).select(*docs.columns)
