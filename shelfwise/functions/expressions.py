@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: a double-quoted field (a doubled quote inside is one quote)
-# or an unquoted field without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# or an unquoted field without quotes or commas.  Possessive quantifiers never
+# step back, so a field may be of any length.
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # A whole well-formed CSV line: fields separated by commas.
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # A comma and the field after it; with a comma put before the line, every
 # field of a well-formed line is one such match, found in linear time.
 _COMMA_FIELD = rf",({_FIELD})"
@@ -62,7 +63,7 @@ def unquote_csv_field(raw: Column) -> Column:
     """A field's value: quotes removed, doubled quotes undone; an empty
     unquoted field is NULL, an empty quoted field is the empty string."""
     quoted = raw.startswith('"')
-    body = F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
+    body = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, body).when(raw == "", F.lit(None)).otherwise(raw)
 
 

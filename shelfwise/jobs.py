@@ -9,20 +9,16 @@ tables write below the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import dimensions, quality
 from shelfwise.plans import feedback_reports, inventory_reports, sales_reports
-from shelfwise.plans.etl import WarehouseValidationError, run_etl as run_etl_plan
-from shelfwise.plans.warehouse import Staging, Warehouse, build_warehouse
+from shelfwise.plans.etl import run_etl as run_etl_plan
+from shelfwise.plans.warehouse import ReportWarehouse, Staging, build_warehouse
 from shelfwise.session import read_table, scratch_path
 from shelfwise.sources import csv_lines, feedback, sales
 from shelfwise.sources.warehouse_store import write_warehouse as store_warehouse
 
-log = logging.getLogger(__name__)
-
 
 def stage(spark: SparkSession, tables_dir: str, sales_from_exports: bool = False) -> Staging:
     """Staging rows of the raw tables: current sales (or the accepted export
@@ -41,8 +37,9 @@ def stage(spark: SparkSession, tables_dir: str, sales_from_exports: bool = False
     )
 
 
-def warehouse(spark: SparkSession, tables_dir: str, with_ids: bool = False) -> Warehouse:
-    return build_warehouse(stage(spark, tables_dir), with_ids=with_ids)
+def warehouse(spark: SparkSession, tables_dir: str) -> ReportWarehouse:
+    """What the reports read, without ids and without a stored copy."""
+    return ReportWarehouse(stage(spark, tables_dir))
 
 
 # Sources
@@ -90,7 +87,7 @@ def csv_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Dimensions and facts
 
 def build_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).dim_product
+    return build_warehouse(stage(spark, tables_dir)).dim_product
 
 
 def build_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +109,7 @@ def supplier_product_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).fact_sales
+    return build_warehouse(stage(spark, tables_dir)).fact_sales
 
 
 def build_fact_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,12 +163,7 @@ def _rebuild(spark: SparkSession, tables_dir: str, sales_from_exports: bool) ->
         "csv_line_rejects": csv_line_rejects(spark, tables_dir),
     }
     target = scratch_path(spark, "warehouse")
-    try:
-        return run_etl_plan(st, target, quarantine=quarantine, quarantine_path=scratch_path(spark, "quarantine"))
-    except WarehouseValidationError as err:
-        # The rebuild stored no table, so there are no rows to report.
-        log.warning("%s", err)
-        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return run_etl_plan(st, target, quarantine=quarantine, quarantine_path=scratch_path(spark, "quarantine"))
 
 
 def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,14 +86,11 @@ def build_fact_inventory(stock_list: DataFrame, dim_product: DataFrame, with_ids
 
 
 def product_codes(stock_list: DataFrame) -> DataFrame:
-    """Product number to name, from the stock lists' 'P<number>' codes.  A
-    code listed with several names resolves to the smallest name."""
-    code = F.col("product_code")
+    """The name behind each product code of the stock lists.  A code listed
+    with several names resolves to the smallest name."""
     return (
-        stock_list.where(code.rlike(r"^P[0-9]+$") & F.col("product_name").isNotNull())
-        .select(F.substring(code, 2, 64).try_cast("int").alias("product_id"), "product_name")
-        .where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        stock_list.where(F.col("product_code").isNotNull() & F.col("product_name").isNotNull())
+        .groupBy("product_code")
         .agg(F.min("product_name").alias("product_name"))
     )
 
@@ -103,7 +100,7 @@ def build_fact_inventory_from_counts(counts: DataFrame, stock_list: DataFrame, d
     """Stock snapshot rows of the weekly integer-id counts.  An id n names the
     stock-list product coded 'P' followed by n, which must be a sold
     product."""
-    resolved = counts.join(product_codes(stock_list), "product_id").select(
+    resolved = counts.withColumn("product_code", F.concat(F.lit("P"), "product_id")).join(product_codes(stock_list), "product_code").select(
         "product_name", "stock_level", "reorder_point", "snapshot_date"
     )
     return _inventory_rows(resolved, dim_product, with_ids)

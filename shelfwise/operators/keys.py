@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,10 @@ def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[str]) -> Data
     checkpointed first so that the sampled ranges, and therefore the
     positions, stay fixed between the counting job and the numbering; the
     input is persisted only while the ranges are sampled and checkpointed,
-    so it is computed once.  The
-    offset table has one row per partition, so broadcasting it is bounded.
+    so it is computed once.  The offsets, one for each partition, are a
+    literal: a join would hide from Spark how small a numbered dimension is.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(df.sparkSession)
     sort_cols = _sort_columns(order_by)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -44,14 +45,10 @@ def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[str]) -> Data
     finally:
         source.unpersist()
     counts = tagged.groupBy("_part").count().collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets.append((row["_part"], running))
-        running += row["count"]
-    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    sizes = {row["_part"]: row["count"] for row in counts}
+    offsets = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0)))]
     local_position = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     return (
-        tagged.join(F.broadcast(offset_table), "_part")
-        .withColumn(name, F.col("_offset") + local_position + F.lit(1))
-        .drop("_part", "_row", "_offset")
+        tagged.withColumn(name, F.lit(offsets or [0])[F.col("_part")] + local_position + F.lit(1))
+        .drop("_part", "_row")
     )

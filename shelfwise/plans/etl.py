@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 
 from shelfwise.operators.quality import check_column_types, check_foreign_keys, check_primary_keys
 from shelfwise.plans.warehouse import Staging, build_warehouse
+from shelfwise.session import scratch_path
 from shelfwise.sources.warehouse_store import write_warehouse
 
 
 class WarehouseValidationError(RuntimeError):
-    """A key, link or type check found faults; nothing was written."""
+    """Key, link or type checks found faults; no table was written.
 
-    def __init__(self, message: str, faults: dict[str, list]):
-        super().__init__(message)
-        self.faults = faults
+    ``faults`` has the number of rows that each failed check reported, and
+    ``path`` the folder that holds these rows, one table for each check."""
+
+    def __init__(self, faults: dict[str, int], path: str):
+        super().__init__(f"warehouse checks failed: {faults}; no table was written; all faults are in {path}")
+        self.faults, self.path = faults, path
 
 
 def run_etl(staging: Staging, path: str, overwrite: bool = False, quarantine: dict[str, DataFrame] | None = None,
@@ -28,7 +32,8 @@ def run_etl(staging: Staging, path: str, overwrite: bool = False, quarantine: di
     end.  Rejected input lines (``quarantine``) are written to
     ``quarantine_path``.  All key, link and type checks run before any
     table is written; if one reports a row the job raises
-    :class:`WarehouseValidationError` and writes no table.  Returns
+    :class:`WarehouseValidationError`, which names the folder of all faults,
+    and writes no table.  Returns
     ``table_name, row_count`` of the tables written.
     """
     staged = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in staging.frames()]
@@ -38,14 +43,17 @@ def run_etl(staging: Staging, path: str, overwrite: bool = False, quarantine: di
                 rejects.write.mode("overwrite").parquet(os.path.join(quarantine_path, name))
         wh = build_warehouse(staging)
         tables = wh.tables()
-        faults = {}
+        spark = staging.sales.sparkSession
+        faults, faults_path = {}, scratch_path(spark, "warehouse-faults")
         for name, check in (("primary_keys", check_primary_keys), ("foreign_keys", check_foreign_keys),
                             ("column_types", check_column_types)):
-            sample = check(tables).limit(20).collect()
-            if sample:
-                faults[name] = sample
+            found = os.path.join(faults_path, name)
+            check(tables).write.parquet(found)
+            n = spark.read.parquet(found).count()
+            if n:
+                faults[name] = n
         if faults:
-            raise WarehouseValidationError(f"warehouse checks failed: {sorted(faults)}; nothing written", faults)
+            raise WarehouseValidationError(faults, faults_path)
         return write_warehouse(tables, path, overwrite=overwrite)
     finally:
         for df in staged:

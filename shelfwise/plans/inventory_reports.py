@@ -43,7 +43,7 @@ def _current(wh: Warehouse) -> DataFrame:
     """Distinct current (product, stock, reorder point) groups with names."""
     return (
         snapshot_groups(latest_snapshot(wh.fact_inventory))
-        .join(wh.product_names, "product_id")
+        .transform(wh.with_names)
         .withColumnRenamed("stock_level", "current_stock")
     )
 
@@ -74,7 +74,7 @@ def stock_status(wh: Warehouse, buffer: float = 1.5) -> DataFrame:
     )
     return (
         latest_snapshot(wh.fact_inventory)
-        .join(wh.product_names, "product_id")
+        .transform(wh.with_names)
         .select("product_name", stock.alias("current_stock"), "reorder_point", status.alias("stock_status"))
         .orderBy(F.col("current_stock").asc_nulls_last(), F.col("product_name").asc_nulls_last(),
                  F.col("reorder_point").asc_nulls_last())
@@ -88,7 +88,7 @@ def reorder_list(wh: Warehouse) -> DataFrame:
     return (
         latest_snapshot(wh.fact_inventory)
         .where(stock <= reorder)
-        .join(wh.product_names, "product_id")
+        .transform(wh.with_names)
         .select("product_name", stock.alias("current_stock"), "reorder_point",
                 (reorder - stock).alias("units_needed"))
         .orderBy(F.col("units_needed").desc_nulls_last(), F.col("product_name").asc_nulls_last(),
@@ -154,7 +154,7 @@ def stock_trend(wh: Warehouse) -> DataFrame:
     trend = F.when(cur < prev, F.lit("Decreasing")).when(cur > prev, F.lit("Increasing")).otherwise(F.lit("Stable"))
     return (
         last_three.join(reorder, "product_id")
-        .join(wh.product_names, "product_id")
+        .transform(wh.with_names)
         .select("product_name", "current_stock", "previous_stock", "two_previous_stock", "reorder_point",
                 trend.alias("stock_trend"))
         .orderBy(F.col("product_name").asc_nulls_last())

@@ -24,7 +24,7 @@ def _ranked(df: DataFrame, measure: str, n: int, *tie_breaks: str) -> DataFrame:
 
 
 def _named_totals(wh: Warehouse) -> DataFrame:
-    return sales_totals(wh.fact_sales).join(wh.product_names, "product_id")
+    return wh.with_names(sales_totals(wh.fact_sales))
 
 
 def top_products_by_quantity(wh: Warehouse, n: int = 10) -> DataFrame:
@@ -103,7 +103,7 @@ def monthly_sales_by_product(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("number_of_orders"),
     )
     return (
-        monthly.join(wh.product_names, "product_id")
+        monthly.transform(wh.with_names)
         .select("product_name", "year", "month", "monthly_quantity", "monthly_revenue", "number_of_orders")
         .orderBy(F.col("product_name").asc_nulls_last(), "year", "month")
     )
@@ -159,7 +159,7 @@ def product_sales_share(wh: Warehouse) -> DataFrame:
         .alias("revenue_share"),
     )
     return (
-        shares.join(wh.product_names, "product_id")
+        shares.transform(wh.with_names)
         .select("product_name", "year", "month", "monthly_quantity", "monthly_revenue", "unit_share", "revenue_share")
         .orderBy("year", "month", F.col("product_name").asc_nulls_last())
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.functions.expressions import time_key
 from shelfwise.operators.dimensions import (
     build_dim_customer,
     build_dim_product,
@@ -20,6 +22,7 @@ from shelfwise.operators.facts import (
     build_fact_inventory_from_counts,
     build_fact_sales,
 )
+from shelfwise.sources.warehouse_store import read_warehouse_table
 
 
 @dataclass
@@ -41,7 +44,8 @@ class Staging:
 class Warehouse:
     """The seven warehouse tables, for instance as read back from storage.
     Product names are unique in ``dim_product``, so reports may aggregate by
-    ``product_id``.  Reports accept this or a :class:`WarehouseBuild`."""
+    ``product_id``.  Reports accept this, a :class:`WarehouseBuild`
+    or a :class:`ReportWarehouse`."""
 
     dim_customer: DataFrame
     dim_supplier: DataFrame
@@ -54,9 +58,47 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
-    @property
-    def product_names(self) -> DataFrame:
-        return self.dim_product.select("product_id", "product_name")
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a ``product_id``, with its ``product_name``."""
+        return rows.join(self.dim_product.select("product_id", "product_name"), "product_id")
+
+
+def open_warehouse(spark: SparkSession, path: str) -> Warehouse:
+    """The warehouse stored at ``path``, ready for every report."""
+    return Warehouse(**{f.name: read_warehouse_table(spark, path, f.name) for f in fields(Warehouse)})
+
+
+class ReportWarehouse:
+    """The facts straight from staging, for reports that need no stored ids.
+
+    Product names are unique, so here a name is its own ``product_id``.
+    Nothing is numbered, copied or joined to find a sale's product; reviews
+    and stock are matched with the names that were sold."""
+
+    def __init__(self, staging: Staging):
+        self._staging = staging
+
+    @cached_property
+    def _sold(self) -> DataFrame:
+        names = self._staging.sales.where("product_name is not null").select("product_name").distinct()
+        return names.withColumn("product_id", F.col("product_name"))
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        sales = self._staging.sales.where("product_name is not null and order_date is not null")
+        return sales.select("order_id", "customer_id", F.col("product_name").alias("product_id"),
+                            time_key(F.col("order_date")).alias("time_id"), "quantity_sold", "sales_revenue")
+
+    @cached_property
+    def fact_feedback(self) -> DataFrame:
+        return build_fact_feedback(self._staging.feedback, self._sold, with_ids=False)
+
+    @cached_property
+    def fact_inventory(self) -> DataFrame:
+        return build_fact_inventory(self._staging.stock_list, self._sold, with_ids=False)
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("product_name", F.col("product_id"))
 
 
 class WarehouseBuild:
@@ -115,10 +157,9 @@ class WarehouseBuild:
                                                     with_ids=self._with_ids)
         return build_fact_inventory(st.stock_list, self._product_keys, with_ids=self._with_ids)
 
-    @property
-    def product_names(self) -> DataFrame:
-        """product_id and product_name, all that reports read of products."""
-        return self._product_keys
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a ``product_id``, with its ``product_name``."""
+        return rows.join(self._product_keys, "product_id")
 
     @cached_property
     def _product_keys(self) -> DataFrame:
@@ -130,6 +171,7 @@ class WarehouseBuild:
         return build_dim_product(self._sales_source()).select("product_id", "product_name")
 
     def tables(self) -> dict[str, DataFrame]:
+        self._sales  # found once, before anything reads it
         return {f.name: getattr(self, f.name) for f in fields(Warehouse)}
 
 

@@ -90,7 +90,7 @@ def _stock_list_parsed(lines: DataFrame) -> DataFrame:
     df = _split(lines, 5)
     stock, stock_ok = integer_field(_field(2))
     reorder, reorder_ok = integer_field(_field(3))
-    snapshot = F.to_date(F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1), "yyyy-MM-dd")
+    snapshot = F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1).try_cast("date")
     parsed = {
         "product_code": _field(0),
         "product_name": _field(1),
@@ -105,7 +105,8 @@ def _stock_list_parsed(lines: DataFrame) -> DataFrame:
 def read_stock_list_csv(lines: DataFrame) -> DataFrame:
     """Typed rows of the monthly stock lists (Product ID, Product Name,
     Stock Level, Reorder Point, Supplier Detail), stamped with the snapshot
-    date in the file name.  Texts are kept exactly; negative stock is kept."""
+    date in the file name, or NULL if it has none that exists.  Texts are kept
+    exactly; negative stock is kept."""
     return (
         _stock_list_parsed(lines)
         .where(F.col("_reason").isNull())

@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DOCUMENT = (
-    "Customer_ID string, Product_ID string, Rating string, Review_Text string, "
-    "Feedback_Date string, _corrupt string"
-)
+_FIELDS = "Customer_ID:string,Product_ID:string,Rating:string,Review_Text:string,Feedback_Date:string"
 _RATING = r"^[+-]?[0-9]+$"
 _DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ].*)?$"
 
@@ -32,11 +29,13 @@ def read_feedback_raw(feed: DataFrame) -> DataFrame:
 
 
 def _judged(raw: DataFrame) -> DataFrame:
-    doc = F.from_json(
-        F.col("feedback_json"), _DOCUMENT,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+    # The line is parsed as the first of two array elements.  Whatever follows
+    # its object either breaks the array or changes the number of elements.
+    pair = F.from_json(
+        F.concat(F.lit("["), F.col("feedback_json"), F.lit(",null]")), f"array<struct<{_FIELDS}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    is_object = F.ltrim(F.col("feedback_json")).startswith("{") & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull()
+    is_object = F.col("feedback_json").rlike(r"^\s*\{") & (F.size("_pair") == 2) & F.col("_doc").isNotNull()
     rating_text = F.col("_doc.Rating")
     rating = F.when(rating_text.rlike(_RATING), rating_text.try_cast("int"))
     date_text = F.col("_doc.Feedback_Date")
@@ -58,7 +57,7 @@ def _judged(raw: DataFrame) -> DataFrame:
     )
     # Unpacking one struct with inline keeps a later filter on the reason
     # above the Generate, so each document is parsed once.
-    return raw.withColumn("_doc", doc).select(F.inline(F.array(record)))
+    return raw.withColumn("_pair", pair).withColumn("_doc", F.try_element_at("_pair", F.lit(1))).select(F.inline(F.array(record)))
 
 
 def parse_feedback(raw: DataFrame) -> DataFrame:

@@ -42,10 +42,12 @@ def write_warehouse(tables: dict[str, DataFrame], path: str, overwrite: bool = F
     if _exists(spark, path) and not overwrite:
         raise FileExistsError(f"warehouse target exists: {path}")
     for table in WAREHOUSE_SCHEMAS:
-        writer = _typed(tables[table], table).write.mode("overwrite")
-        if table == "fact_inventory":
-            writer = writer.partitionBy("time_id")
-        writer.parquet(os.path.join(path, table))
+        rows = _typed(tables[table], table)
+        if table == "fact_inventory":  # few files for each date, however the rows arrive
+            writer = rows.hint("rebalance", "time_id").write.partitionBy("time_id")
+        else:
+            writer = rows.write
+        writer.mode("overwrite").parquet(os.path.join(path, table))
     counts = [
         read_warehouse_table(spark, path, table).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(table).alias("table_name"), "row_count")

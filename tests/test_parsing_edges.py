@@ -2,6 +2,7 @@
 
 import datetime
 
+from shelfwise.operators.facts import build_fact_inventory_from_counts
 from shelfwise.sources.csv_lines import csv_line_rejects, read_sales_export_csv, read_stock_list_csv
 from shelfwise.sources.feedback import feedback_rejects, parse_feedback, read_feedback_raw
 
@@ -78,3 +79,32 @@ def test_feedback_documents(spark):
     assert valid[2]["customer_id"] is None and valid[2]["rating"] == 9
     reasons = {r["line_no"]: r["reason"] for r in feedback_rejects(lines).collect()}
     assert reasons == {3: "rating", 4: "date", 5: "not_object", 6: "not_object", 7: "not_object"}
+
+
+def test_quoted_fields_of_any_length_and_character(spark):
+    # Made-up product names.
+    names = ["x" * 100_000, 'a "quoted" word ' * 5_000, "two\u2028lines\u0085here", ""]
+    lines = _lines(spark, [HEADER, *['W-%d,"%s",C1,1,1.00,2024-01-02' % (n, name.replace('"', '""')) for n, name in enumerate(names)]])
+    assert [r["product_name"] for r in read_sales_export_csv(lines).orderBy("line_no").collect()] == names
+
+
+def test_stock_list_file_names_without_a_date(spark):
+    for name in ("stock/list.csv", "stock/stock_list_2024-02-31.csv"):
+        row = read_stock_list_csv(_lines(spark, ["header", "P1,Mug,4,10,Acme"], name=name)).first()
+        assert row["product_name"] == "Mug" and row["snapshot_date"] is None
+
+
+def test_only_json_objects_are_reviews(spark):
+    # Made-up lines, all but the first three broken on purpose.
+    texts = ['{"Rating":5}', '\t{"Rating":5} ', "{}", '{"Rating":5} trailing', '{"Rating":5}{"Rating":4}', '{"Rating":5},{"Rating":4}',
+             "{'Rating':5}", '{"Rating":5}]', '{"Rating":5},', "null", "", '[{"Rating":5}]']
+    raw = spark.createDataFrame([("f", n, text) for n, text in enumerate(texts)], "file_name string, line_no int, feedback_json string")
+    assert {r["line_no"] for r in parse_feedback(raw).collect()} == {0, 1, 2}
+    assert {r["reason"] for r in feedback_rejects(raw).collect()} == {"not_object"}
+
+
+def test_product_codes_are_compared_as_written(spark):
+    stock = spark.createDataFrame([("P007", "Spy"), ("P7", "Mug"), ("P7", "Pot")], "product_code string, product_name string")
+    counts = spark.createDataFrame([(7, 1, 2, datetime.date(2025, 7, 7))], "product_id int, stock_level int, reorder_point int, snapshot_date date")
+    products = spark.createDataFrame([(1, "Mug"), (2, "Spy")], "product_id long, product_name string")
+    assert [r["product_id"] for r in build_fact_inventory_from_counts(counts, stock, products, with_ids=False).collect()] == [1]

@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from shelfwise.plans import feedback_reports, inventory_reports, sales_reports
 from shelfwise.plans.etl import WarehouseValidationError, run_etl
-from shelfwise.plans.warehouse import Staging, build_warehouse
+from shelfwise.plans.warehouse import ReportWarehouse, Staging, build_warehouse, open_warehouse
 from shelfwise.sources.warehouse_store import read_warehouse_table, write_warehouse
 
 D = datetime.date
@@ -88,5 +89,18 @@ def test_run_etl_fails_before_writing(spark):
     target = _target()
     with pytest.raises(WarehouseValidationError) as err:
         run_etl(_staging(spark, order_id="SO-" + "9" * 60), target)
-    assert "column_types" in err.value.faults
+    faults = err.value.faults
+    assert faults["column_types"] == spark.read.parquet(os.path.join(err.value.path, "column_types")).count()
     assert not os.path.exists(target)
+
+
+def test_reports_agree_on_staged_and_stored_tables(spark):
+    target = _target()
+    run_etl(_staging(spark), target).collect()
+    staged, stored = ReportWarehouse(_staging(spark)), open_warehouse(spark, target)
+    for report in (sales_reports.top_products_by_quantity, sales_reports.top_products_with_ratings, sales_reports.top_products_with_stock,
+                   sales_reports.monthly_sales_by_product, inventory_reports.stock_status, inventory_reports.stock_with_ratings,
+                   inventory_reports.stock_trend, inventory_reports.sales_velocity, inventory_reports.critical_inventory,
+                   feedback_reports.rating_distribution):
+        rows = report(staged).collect()
+        assert rows and rows == report(stored).collect()
