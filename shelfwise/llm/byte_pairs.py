@@ -11,6 +11,7 @@ from __future__ import annotations
 import gc
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -61,6 +62,7 @@ class Vocabulary:
             if text not in self.special:
                 self.bytes_of[i] = bytes(byte_of[c] for c in text)
         self.usable = {text: i for i, text in enumerate(self.bytes_of) if text and whole[i]}
+        self.longest = max(map(len, self.usable))
         for text, i in self.special.items():
             self.bytes_of[i] = text.encode()
         self.pairs: dict[int, bool] = {}
@@ -91,14 +93,16 @@ class Vocabulary:
             self.pairs.clear()
         usable, pairs, apart = self.usable.get, self.pairs, self.apart
         found: dict[bytes, bytes] = {}
-        ids, last = [b""], [0]  # by length, of the prefixes on the way to the current node
-        todo = [(child, _BYTES[byte]) for byte, child in _trie(words).items() if child is not None]
+        # By length, of the prefixes on the way to the current node: the last token and where it begins.
+        path, last, begins = bytearray(), [0], [0]
+        todo = [(child, byte, 1) for byte, child in _trie(words).items() if child is not None]
         while todo:
-            node, prefix = todo.pop()
-            n = len(prefix)
-            del ids[n:], last[n:]
-            for start in range(n):
-                token = usable(prefix[start:])
+            node, byte, n = todo.pop()
+            del path[n - 1 :], last[n:], begins[n:]
+            path.append(byte)
+            end = bytes(path[-self.longest :])
+            for start in range(n - len(end), n):
+                token = usable(end[start - n :])
                 if token is None:
                     continue
                 if start:
@@ -108,14 +112,18 @@ class Vocabulary:
                         fits = pairs[pair] = apart(last[start], token)
                     if not fits:
                         continue
-                ids.append(ids[start] + token.to_bytes(4, "little"))
                 last.append(token)
+                begins.append(start)
                 break
             for byte, child in node.items():
                 if child is None:
-                    found[prefix] = ids[n]
+                    ids, at = [], n
+                    while at:
+                        ids.append(last[at])
+                        at = begins[at]
+                    found[bytes(path)] = array("I", reversed(ids)).tobytes()
                 else:
-                    todo.append((child, prefix + _BYTES[byte]))
+                    todo.append((child, byte, n + 1))
         return found
 
     def cut(self, piece: str) -> list[bytes]:
@@ -136,7 +144,6 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-_BYTES = [bytes([b]) for b in range(256)]
 _END = -1
 
 
