@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from shelfwise.llm.texts import LOWER, MOST_REMEMBERED, batch_of, map_texts, mix
+from shelfwise.llm.texts import LOWER, MOST_REMEMBERED, batch_of, map_texts, mix, slices
 from shelfwise.session import scratch_path
 
 #: Longest n-gram in bytes.
@@ -35,26 +36,30 @@ BITS_PER_ENTRY = 10
 SEGMENT = 1 << 23
 #: With more n-grams than fit, none is left out: wrong yeses become likelier.
 MOST_SEGMENTS = 64
-#: Words whose exact counts are sent to every task.
-MOST_COMMON = 1 << 18
+#: Words whose counts and probabilities are sent to every task, and their bytes at most.
+MOST_COMMON, LONGEST_COMMON = 1 << 18, 64
+#: Bytes of words that are spelled at once.
+WORD_BYTES = 400_000
 
 
-def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``word`` and ``n`` over all texts; the empty word counts text ends."""
+def word_counts(docs: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
+    """``word`` and ``n``, its occurrences in the training texts, for every word
+    of all texts; the empty word counts text ends."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                words.update(_words(text.as_py()))
-                words[b""] += 1
+            for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
+                found = [*_words(text.as_py()), b""]
+                words.update(found if learn else dict.fromkeys(found, 0))
                 if len(words) > MOST_REMEMBERED:
                     yield batch_of(["word", "n"], pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()))
                     words = Counter()
         yield batch_of(["word", "n"], pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()))
 
     schema = StructType([StructField("word", BinaryType()), StructField("n", LongType())])
-    return docs.select(docs[text_column].cast("string")).mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n"))
+    texts = docs.select(docs[text_column].cast("string"), F.coalesce(training, F.lit(False)).alias("learn"))
+    return texts.mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -103,9 +108,7 @@ def ngram_counts(words: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 50_000):
-                some = batch.slice(start, 50_000)
-                words, n = some.column(0).to_pylist(), some.column(1).to_numpy()
+            for n, words in slices(batch.column(1), batch.column(0), WORD_BYTES):
                 yield batch_of(["key", "n"], _word_keys(words).view(np.int64), n)
                 grams, before, owner = _ngrams(words)
                 keys, n = np.unique(np.concatenate([grams.ravel(), before.ravel()]), return_counts=True)
@@ -115,12 +118,13 @@ def ngram_counts(words: DataFrame) -> DataFrame:
     return words.select("word", "n").mapInArrow(count, schema).where("key != 0").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bits(keys: np.ndarray, step: int, segments: int) -> np.ndarray:
-    """The bits of each key for one step of the scale, a row for each probe."""
-    base = mix(keys ^ np.uint64(step * 0xD6E8FEB86659FD93 % 2**64))
-    hop = (base >> np.uint64(32)) | np.uint64(1)
-    place = (base[None, :] + np.arange(PROBES, dtype=np.uint64)[:, None] * hop) % np.uint64(SEGMENT)
-    return (place + (keys % np.uint64(segments)) * np.uint64(SEGMENT)).astype(np.int64)
+def _bits(keys: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    """The bits of each key in its segment for one step of the scale, probe by probe."""
+    place = mix(keys ^ np.uint64(step * 0xD6E8FEB86659FD93 % 2**64))
+    hop = (place >> np.uint64(32)) | np.uint64(1)
+    for _ in range(PROBES):
+        yield (place & np.uint64(SEGMENT - 1)).astype(np.int64)
+        place += hop
 
 
 class CountFilter:
@@ -133,10 +137,12 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         steps = np.zeros(len(keys), np.int64)
+        segment = (keys % np.uint64(self.n_segments)).astype(np.int64) * SEGMENT
         alive, step = np.flatnonzero(keys), 1
         while len(alive):
             there = np.ones(len(alive), bool)
-            for place in _bits(keys[alive], step, self.n_segments):
+            for place in _bits(keys[alive], step):
+                place += segment[alive]
                 there &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
             alive = alive[there]
             steps[alive] = step
@@ -148,7 +154,7 @@ class CountFilter:
         as many occurrences are given as there are distinct words; longer
         n-grams are smoothed with shorter ones."""
         grams, before, owner = _ngrams(words)
-        keys, at = np.unique(np.concatenate([grams.ravel(), before.ravel()]), return_inverse=True)
+        at, keys = pd.factorize(np.concatenate([grams.ravel(), before.ravel()]))
         found, seen = self.counts(keys)[at].reshape(2, ORDER, -1)
         chance = np.full(len(owner), 1 / 256)
         for k in range(ORDER):
@@ -168,7 +174,8 @@ def build_filter(ngrams: DataFrame, total: int, distinct: int) -> CountFilter:
         keys, steps = rows.column("key").to_numpy().view(np.uint64), rows.column("step").to_numpy()
         bits = np.zeros(SEGMENT, bool)
         for step in range(1, steps.max() + 1):
-            bits[_bits(keys[steps >= step], step, n_segments) % SEGMENT] = True
+            for place in _bits(keys[steps >= step], step):
+                bits[place] = True
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pa.table({"segment": pa.array([int(keys[0] % np.uint64(n_segments))], pa.int32()), "bits": pa.array([packed], pa.binary())})
 
@@ -179,6 +186,19 @@ def build_filter(ngrams: DataFrame, total: int, distinct: int) -> CountFilter:
     return CountFilter({r["segment"]: r["bits"] for r in rows}, n_segments, total, distinct)
 
 
+def word_scores(spark: SparkSession, counts: DataFrame, model: CountFilter) -> DataFrame:
+    """``counts`` with the log10 probability of each word as ``score``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, words in slices(batch.column(1), batch.column(0), WORD_BYTES):
+                yield batch_of(["word", "n", "score"], pa.array(words, pa.binary()), n, shared.value.log10_probabilities(words))
+
+    schema = StructType([StructField("word", BinaryType()), StructField("n", LongType()), StructField("score", DoubleType())])
+    return counts.select("word", "n").mapInArrow(judge, schema)
+
+
 def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Probability of every whole text under the model, beside that of a plain
     word-frequency model.
@@ -187,75 +207,67 @@ def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str
     ``n_tokens`` (words and the end of the text), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` and ``score``, both log10.
     A null text is an empty one, which has its end alone; repeated rows get a
-    row each.
+    row each.  Each distinct word is scored once, however many texts have it.
     """
-    counts_path, scored_path = scratch_path(spark, "word-counts"), scratch_path(spark, "scored")
-    word_counts(docs.where(training), text_column).write.parquet(counts_path)
+    counts_path, words_path, texts_path = (scratch_path(spark, name) for name in ("word-counts", "word-scores", "text-scores"))
+    word_counts(docs, training, text_column).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    model = build_filter(ngram_counts(counts), total, distinct)
+    learned = counts.where("n > 0")
+    total, distinct = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    word_scores(spark, counts, build_filter(ngram_counts(learned), total, distinct)).write.parquet(words_path)
+    words = spark.read.parquet(words_path)
 
-    size = F.floor(F.log2(F.col("n").cast("double"))).cast("int")
+    size = F.floor(F.log2(F.col("n") + F.lit(1.0))).cast("int")
+    short = F.octet_length("word") <= LONGEST_COMMON
     least = room = 0
-    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), key=lambda r: -r["size"]):  # one row for each power of two
+    for row in sorted(words.where(short).groupBy(size.alias("size")).count().collect(), key=lambda r: -r["size"]):  # one row for each power of two
         room += row["count"]
         if room > MOST_COMMON:
             least = row["size"] + 1
             break
-    common = counts.where(size >= least).toArrow()
-    shared = spark.sparkContext.broadcast((model, dict(zip(common.column("word").to_pylist(), common.column("n").to_pylist()))))
-    floor = np.log10(total + 0.1 * (distinct + 1))
+    common = short & (size >= least)
+    known, base = (F.col("n") > 0).cast("double"), F.log10(F.col("n") + F.lit(0.1))
+    table = words.where(common).select("word", known.alias("known"), base.alias("base"), "score").toArrow()
+    places = {word: n for n, word in enumerate(table.column("word").to_pylist())}
+    shared = spark.sparkContext.broadcast((places, np.stack([table.column(name).to_numpy() for name in ("known", "base", "score")], 1)))
 
     def start():
-        filter_, exact = shared.value
-        known: dict[bytes, float] = {}
-        row, first = 0, TaskContext.get().partitionId() << 40
+        places, values = shared.value
+        row = TaskContext.get().partitionId() << 40
 
         def work(ids, texts):
             nonlocal row
-            if len(known) > MOST_REMEMBERED:
-                known.clear()
-            tokens = [[*text.translate(LOWER).split(), b""] for text in texts]
-            new = list(set().union(*tokens) - known.keys())
-            for at in range(0, len(new), 20_000):
-                some = new[at : at + 20_000]
-                known.update(zip(some, filter_.log10_probabilities(some).tolist()))
             rows, rare, rare_n = [], [], []
-            for words in tokens:
-                n = Counter(words)
-                seen = [(exact[word], times) for word, times in n.items() if word in exact]
-                rows.append((first + row, len(words), sum(times for _, times in seen), _sum_log(seen), sum(map(known.__getitem__, words))))
-                rare.append([word for word in n if word not in exact])
-                rare_n.append([n[word] for word in rare[-1]])
+            for text in texts:
+                n = Counter(text.translate(LOWER).split())
+                n[b""] = 1
+                place = np.fromiter((places.get(word, -1) for word in n), np.int64, len(n))
+                times = np.fromiter(n.values(), np.int64, len(n))
+                there = place >= 0
+                rows.append((row, int(times.sum()), *(times[there] @ values[place[there]]).tolist()))
+                rare.append([word for word, common in zip(n, there.tolist()) if not common])
+                rare_n.append(times[~there])
                 row += 1
-            numbers, n_tokens, n_known, base, score = zip(*rows)
-            words = pa.array(rare, pa.list_(pa.binary()))
-            yield batch_of([id_column, *names], ids, numbers, n_tokens, n_known, base, score, words, pa.array(rare_n, pa.list_(pa.int64())))
+            yield batch_of([id_column, *names], ids, *zip(*rows), pa.array(rare, pa.list_(pa.binary())), pa.array(rare_n, pa.list_(pa.int64())))
 
         return work
 
-    names = ["row", "n_tokens", "n_known", "base", "score", "rare", "rare_n"]
-    kinds = [LongType(), LongType(), LongType(), DoubleType(), DoubleType(), ArrayType(BinaryType()), ArrayType(LongType())]
+    names = ["row", "n_tokens", "known", "base", "score", "rare", "rare_n"]
+    kinds = [LongType(), LongType(), DoubleType(), DoubleType(), DoubleType(), ArrayType(BinaryType()), ArrayType(LongType())]
     fields = [StructField(name, kind) for name, kind in zip(names, kinds)]
-    map_texts(docs, start, fields, id_column, text_column).write.parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-
-    pairs = scored.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.rare_n").alias("times"))
-    looked_up = pairs.join(counts.where(size < least), "word", "left")
-    rest = looked_up.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-    )
-    return scored.drop("rare", "rare_n").join(rest, "row", "left").select(
+    map_texts(docs, start, fields, id_column, text_column).write.parquet(texts_path)
+    texts = spark.read.parquet(texts_path)
+
+    pairs = texts.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.rare_n").alias("times"))
+    sums = [F.sum(F.col("times") * value).alias(f"rare_{name}") for name, value in (("known", known), ("base", base), ("score", F.col("score")))]
+    rest = pairs.join(words.where(~common), "word").groupBy("row").agg(*sums)
+    both = lambda name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))
+    floor = float(np.log10(total + 0.1 * (distinct + 1)))
+    return texts.drop("rare", "rare_n").join(rest, "row", "left").select(
         id_column,
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        both("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(floor))).alias("base_score"),
-        "score",
+        (both("base") - F.col("n_tokens") * F.lit(floor)).alias("base_score"),
+        both("score").alias("score"),
     )
-
-
-def _sum_log(seen: list[tuple[int, int]]) -> float:
-    counts, times = np.array(seen, float).reshape(-1, 2).T
-    return float(times @ np.log10(counts + 0.1))

@@ -52,12 +52,12 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
-def slices(ids: pa.Array, column: pa.Array) -> Iterator[tuple[pa.Array, list[bytes]]]:
+def slices(ids: pa.Array, column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Cut a batch so that each slice but a single long text stays small."""
     texts = as_bytes(column)
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
+        if size and size + len(text) > most_bytes:
             yield ids.slice(start, i - start), texts[start:i]
             start, size = i, 0
         size += len(text)
