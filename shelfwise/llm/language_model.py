@@ -1,6 +1,8 @@
 """Scoring texts with a language model held in a log-frequency Bloom filter.
 
-The model knows whole words by their frequency and spells the others, byte by
+The model judges each word by the two before it, as often as the training
+texts have these pairs and triples.  Where they are rare it leans on the word
+alone: it knows whole words by their frequency and spells the others, byte by
 byte from the bytes before.  Counts of words and byte n-grams are rounded to steps of a logarithmic scale; the filter holds an
 n-gram once for every step up to its own, and a count is read back by asking
 for one step after another until the filter says no.  The filter's size is
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from shelfwise.llm.texts import LOWER, MOST_REMEMBERED, batch_of, map_texts, mix, slices
+from shelfwise.llm.texts import LOWER, MOST_REMEMBERED, WordHashes, batch_of, mix, slices
 from shelfwise.session import scratch_path
 
 #: Longest n-gram in bytes.
@@ -36,10 +38,12 @@ BITS_PER_ENTRY = 10
 SEGMENT = 1 << 23
 #: With more n-grams than fit, none is left out: wrong yeses become likelier.
 MOST_SEGMENTS = 64
-#: Words whose counts and probabilities are sent to every task, and their bytes at most.
-MOST_COMMON, LONGEST_COMMON = 1 << 18, 64
-#: Bytes of words that are spelled at once.
-WORD_BYTES = 400_000
+#: Bytes of words that are spelled at once, and of texts that are judged at once.
+WORD_BYTES, TEXT_BYTES = 400_000, 4 << 20
+#: Share of a word's probability that the words before it decide at most.
+MOST_TRUST = 0.8
+#: Stands before the first word of a text.
+TEXT_START = np.uint64(0x1F83D9ABFB41BD6B)
 
 
 def word_counts(docs: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
@@ -199,6 +203,129 @@ def word_scores(spark: SparkSession, counts: DataFrame, model: CountFilter) -> D
     return counts.select("word", "n").mapInArrow(judge, schema)
 
 
+def sliced(rows: DataFrame, about: Column, text: Column, most_bytes: int) -> DataFrame:
+    """Texts put together: a row has the number of a ``slice``, its ``bytes``,
+    its ``texts`` and what ``about`` says of each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+
+        def put(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nonlocal number
+            for batch in pa.Table.from_batches(held).combine_chunks().to_batches():
+                for about, texts in slices(batch.column(0), batch.column(1), most_bytes):
+                    lists = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), about)
+                    yield batch_of(["slice", "bytes", "about", "texts"], [number], [sum(map(len, texts)) + len(texts)], lists, pa.array([texts], pa.list_(pa.binary())))
+                    number += 1
+
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= most_bytes:
+                yield from put(held)
+                held, size = [], 0
+        if held:
+            yield from put(held)
+
+    narrow = rows.select(about.alias("about"), text.cast("string").cast("binary").alias("text"))
+    kinds = {"slice": LongType(), "bytes": LongType(), "about": ArrayType(narrow.schema["about"].dataType), "texts": ArrayType(BinaryType())}
+    return narrow.mapInArrow(cut, StructType([StructField(name, kind) for name, kind in kinds.items()]))
+
+
+#: Keys of one range with their values, from one slice or from none.
+SHARES = StructType([StructField("range", LongType()), StructField("slice", LongType()), StructField("keys", BinaryType()), StructField("values", BinaryType())])
+
+
+def shares(number: int | None, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Rows of SHARES for sorted keys, which are dealt out by their first ``bits`` bits."""
+    places = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    ends = [*starts[1:].tolist(), len(keys)]
+    cut = lambda array: pa.array([array[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary())
+    return batch_of(["range", "slice", "keys", "values"], places[starts], pa.array([number] * len(starts), pa.int64()), cut(keys), cut(values.astype(float)))
+
+
+def summed(rows: DataFrame) -> DataFrame:
+    """For the keys of every slice, the sums of their values over all rows.
+
+    The sums are exact and come in the order of the keys.  A key takes one
+    place for each slice that has it, however often it occurs there.
+    """
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
+        at, _ = pd.factorize(np.concatenate(keys))
+        sums = np.bincount(at, np.frombuffer(b"".join(rows.column("values").to_pylist())))[at]
+        parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
+        answers = pa.table({"slice": rows.column("slice"), "range": rows.column("range"), "sums": pa.array([p.tobytes() for p in parts], pa.binary())})
+        return answers.filter(answers.column("slice").is_valid())
+
+    return rows.groupBy("range").applyInArrow(add, StructType([SHARES["slice"], SHARES["range"], StructField("sums", BinaryType())]))
+
+
+def in_order(answers: pa.Table) -> np.ndarray:
+    """The sums of one slice, in the order of its sorted keys."""
+    return np.frombuffer(b"".join(answers.sort_by("range").column("sums").to_pylist()))
+
+
+def range_bits(spark: SparkSession, table: DataFrame, most_bytes: int) -> int:
+    """So many that a range has the keys of ``most_bytes`` of text, and every task a range."""
+    size = table.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    return max(size // most_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")), 1).bit_length()
+
+
+def _score_keys(keys: np.ndarray) -> np.ndarray:
+    """Where the log probability of a word is kept, beside its count."""
+    return mix(keys ^ np.uint64(0xA0761D6478BD642F))
+
+
+class RunningText:
+    """The words of some texts with what comes before each.  ``keys`` are those
+    of single words, pairs and triples, and of the words' own probabilities."""
+
+    def __init__(self, texts: list[bytes]):
+        hashes, ends = WordHashes().of(texts)
+        n = np.arange(len(texts))
+        first, last = ends[:-1] + 2 * n, ends[1:] + 2 * n + 1
+        words = np.zeros(len(hashes) + 2 * len(texts), bool)
+        words[first] = words[last] = True
+        one = np.empty(len(words), np.uint64)
+        one[~words], one[first], one[last] = hashes, TEXT_START, _word_keys([b""])[0]
+        self.size = last - first
+        self.text = np.repeat(n, self.size + 1)
+        self.place = np.arange(len(one)) - np.repeat(first, self.size + 1)
+        self.told, self.third = np.flatnonzero(self.place > 0), np.flatnonzero(self.place > 1)
+        step = np.uint64(0x9E3779B97F4A7C15)
+        two = mix(one[self.told - 1] * step + one[self.told])
+        three = mix((one[self.third - 2] * step + one[self.third - 1]) * step + one[self.third] + np.uint64(3))
+        self.lengths = np.cumsum([len(one), len(two), len(three)])
+        self.keys, self.at = np.unique(np.concatenate([one, two, three, _score_keys(one[self.told])]), return_inverse=True)
+
+    def times(self, learn: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the texts that are learned from."""
+        weight = learn.astype(float)[self.text]
+        none = np.zeros(len(self.told))
+        return np.bincount(self.at, np.concatenate([weight, weight[self.told], weight[self.third], none]), len(self.keys))
+
+    def judge(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By text: how many words are known, the sum of log10(count + 0.1), and the log10 probability."""
+        one, two, three, alone = np.split(sums[self.at], self.lengths)
+        pair = np.zeros(len(one))
+        pair[self.told] = two
+        chance = np.zeros(len(one))
+        chance[self.told] = _given(two, one[self.told - 1], 10**alone)
+        chance[self.third] = _given(three, pair[self.third - 1], chance[self.third])
+        by_text = lambda values: np.bincount(self.text[self.told], values, len(self.size))
+        return by_text(one[self.told] > 0), by_text(np.log10(one[self.told] + 0.1)), by_text(np.log10(chance[self.told]))
+
+
+def _given(both: np.ndarray, before: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of a word after others, mixed with that after fewer of them.
+    The longer context counts for more the more often it was seen."""
+    return (MOST_TRUST * both + (PRIOR + (1 - MOST_TRUST) * before) * shorter) / (before + PRIOR)
+
+
 def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Probability of every whole text under the model, beside that of a plain
     word-frequency model.
@@ -206,68 +333,45 @@ def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str
     ``training`` says which rows are learned from.  Columns: the id,
     ``n_tokens`` (words and the end of the text), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` and ``score``, both log10.
-    A null text is an empty one, which has its end alone; repeated rows get a
-    row each.  Each distinct word is scored once, however many texts have it.
+    Each word is judged by the two before it.  A null text is an empty one,
+    which has its end alone; repeated rows get a row each.
     """
-    counts_path, words_path, texts_path = (scratch_path(spark, name) for name in ("word-counts", "word-scores", "text-scores"))
+    counts_path, words_path, texts_path = (scratch_path(spark, name) for name in ("word-counts", "word-scores", "texts"))
     word_counts(docs, training, text_column).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     learned = counts.where("n > 0")
     total, distinct = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     word_scores(spark, counts, build_filter(ngram_counts(learned), total, distinct)).write.parquet(words_path)
-    words = spark.read.parquet(words_path)
-
-    size = F.floor(F.log2(F.col("n") + F.lit(1.0))).cast("int")
-    short = F.octet_length("word") <= LONGEST_COMMON
-    least = room = 0
-    for row in sorted(words.where(short).groupBy(size.alias("size")).count().collect(), key=lambda r: -r["size"]):  # one row for each power of two
-        room += row["count"]
-        if room > MOST_COMMON:
-            least = row["size"] + 1
-            break
-    common = short & (size >= least)
-    known, base = (F.col("n") > 0).cast("double"), F.log10(F.col("n") + F.lit(0.1))
-    table = words.where(common).select("word", known.alias("known"), base.alias("base"), "score").toArrow()
-    places = {word: n for n, word in enumerate(table.column("word").to_pylist())}
-    shared = spark.sparkContext.broadcast((places, np.stack([table.column(name).to_numpy() for name in ("known", "base", "score")], 1)))
-
-    def start():
-        places, values = shared.value
-        row = TaskContext.get().partitionId() << 40
-
-        def work(ids, texts):
-            nonlocal row
-            rows, rare, rare_n = [], [], []
-            for text in texts:
-                n = Counter(text.translate(LOWER).split())
-                n[b""] = 1
-                place = np.fromiter((places.get(word, -1) for word in n), np.int64, len(n))
-                times = np.fromiter(n.values(), np.int64, len(n))
-                there = place >= 0
-                rows.append((row, int(times.sum()), *(times[there] @ values[place[there]]).tolist()))
-                rare.append([word for word, common in zip(n, there.tolist()) if not common])
-                rare_n.append(times[~there])
-                row += 1
-            yield batch_of([id_column, *names], ids, *zip(*rows), pa.array(rare, pa.list_(pa.binary())), pa.array(rare_n, pa.list_(pa.int64())))
-
-        return work
-
-    names = ["row", "n_tokens", "known", "base", "score", "rare", "rare_n"]
-    kinds = [LongType(), LongType(), DoubleType(), DoubleType(), DoubleType(), ArrayType(BinaryType()), ArrayType(LongType())]
-    fields = [StructField(name, kind) for name, kind in zip(names, kinds)]
-    map_texts(docs, start, fields, id_column, text_column).write.parquet(texts_path)
+
+    about = F.struct(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("learn"))
+    sliced(docs, about, F.col(text_column), TEXT_BYTES).write.parquet(texts_path)
     texts = spark.read.parquet(texts_path)
+    bits = range_bits(spark, texts, TEXT_BYTES)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, learn, some in zip(*(batch.column(n) for n in range(3))):
+                running = RunningText(some.as_py())
+                yield shares(number.as_py(), running.keys, running.times(np.array(learn.as_py(), bool)), bits)
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _score_keys(_word_keys(batch.column(0).to_pylist()))
+            order = np.argsort(keys)
+            yield shares(None, keys[order], batch.column(1).to_numpy()[order], bits)
 
-    pairs = texts.select("row", F.explode(F.arrays_zip("rare", "rare_n")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.rare_n").alias("times"))
-    sums = [F.sum(F.col("times") * value).alias(f"rare_{name}") for name, value in (("known", known), ("base", base), ("score", F.col("score")))]
-    rest = pairs.join(words.where(~common), "word").groupBy("row").agg(*sums)
-    both = lambda name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))
     floor = float(np.log10(total + 0.1 * (distinct + 1)))
-    return texts.drop("rare", "rare_n").join(rest, "row", "left").select(
-        id_column,
-        "n_tokens",
-        both("known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (both("base") - F.col("n_tokens") * F.lit(floor)).alias("base_score"),
-        both("score").alias("score"),
-    )
+
+    def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        running = RunningText(texts.column("texts")[0].as_py())
+        known, base, found = running.judge(in_order(answers))
+        ids = texts.column("ids").combine_chunks().flatten()
+        columns = [ids, running.size, known.astype(np.int64), np.full(len(ids), total), base - running.size * floor, found]
+        return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [id_column, *kinds])
+
+    kinds = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
+    schema = StructType([StructField(id_column, docs.schema[id_column].dataType), *[StructField(name, kind) for name, kind in kinds.items()]])
+    asked = texts.select("slice", "about.learn", "texts").mapInArrow(ask, SHARES)
+    told = spark.read.parquet(words_path).select("word", "score").mapInArrow(tell, SHARES)
+    own = texts.select("slice", F.col("about.id").alias("ids"), "texts").groupBy("slice")
+    return own.cogroup(summed(asked.unionByName(told)).groupBy("slice")).applyInArrow(judge, schema)

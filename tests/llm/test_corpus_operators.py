@@ -151,6 +151,15 @@ def test_language_model_beside_plain_frequencies(spark, docs):
         assert rows[n]["base_score"] == pytest.approx(base, rel=1e-9) and rows[n]["score"] < 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(n, "the grey boat carries salt to the old mill") for n in range(20)]
+    rows += [(20, "the grey boat carries salt"), (21, "salt boat the carries grey"), (22, "boat carries the salt grey")]
+    scores = {r["doc_id"]: r["score"] for r in language_model.score(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 20).collect()}
+    assert len(scores) == 23 and scores[20] > scores[21] + 3 and scores[20] > scores[22] + 1 and scores[21] != scores[22]
+
+
 def test_languages_from_text_and_surroundings(spark):
     english, german = "the boat and the river are old and grey today", "der alte Fluss und das graue Boot sind heute da"
     rows = [(n, (english, german)[n % 2], ("en", "de")[n % 2], f"host{n % 2}", None, None) for n in range(40)]
