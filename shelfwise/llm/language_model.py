@@ -1,18 +1,17 @@
-"""Scoring texts with a language model held in a log-frequency Bloom filter.
+"""Scoring texts with a language model of word triples and spelling.
 
 The model judges each word by the two before it, as often as the training
 texts have these pairs and triples.  Where they are rare it leans on the word
 alone: it knows whole words by their frequency and spells the others, byte by
-byte from the bytes before.  Counts of words and byte n-grams are rounded to steps of a logarithmic scale; the filter holds an
-n-gram once for every step up to its own, and a count is read back by asking
-for one step after another until the filter says no.  The filter's size is
-bounded, so it can be sent to every task whatever the size of the corpus.
+byte from the bytes before.  All counts are exact.  They are summed where their
+keys are dealt to and sent back to the texts that ask for them, so that no task
+has to hold the model, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,29 +20,23 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from shelfwise.llm.texts import LOWER, MOST_REMEMBERED, WordHashes, batch_of, mix, slices
 from shelfwise.session import scratch_path
 
 #: Longest n-gram in bytes.
 ORDER = 5
-#: Ratio of successive steps of the count scale.
-STEP = 1.2
 #: Weight of the shorter n-grams' estimate, in occurrences.
 PRIOR = 4.0
-PROBES = 5
-BITS_PER_ENTRY = 10
-#: Bits of one segment; all bits of an n-gram lie in one.
-SEGMENT = 1 << 23
-#: With more n-grams than fit, none is left out: wrong yeses become likelier.
-MOST_SEGMENTS = 64
 #: Bytes of words that are spelled at once, and of texts that are judged at once.
 WORD_BYTES, TEXT_BYTES = 400_000, 4 << 20
 #: Share of a word's probability that the words before it decide at most.
 MOST_TRUST = 0.8
 #: Stands before the first word of a text.
 TEXT_START = np.uint64(0x1F83D9ABFB41BD6B)
+#: Key of the number of all predicted bytes.
+ALL_BYTES = np.uint64(0x5BE0CD19137E2179)
 
 
 def word_counts(docs: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
@@ -70,139 +63,10 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LOWER).split()
 
 
-def _ngrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the n-grams that end at each predicted byte, by order; keys of
-    what precedes that byte in each; and the word of each byte.
-
-    A word is predicted from the space before it to the space after it, and
-    the end of a text as a line end.  Key 0 stands for n-grams that would
-    begin before the word.
-    """
-    joined = b"".join([b" " + word + b" " if word else b" \n" for word in words])
-    size = np.array([len(word) + 2 for word in words])
-    data = np.frombuffer(joined, np.uint8).astype(np.uint64) + np.uint64(1)
-    owner = np.repeat(np.arange(len(words)), size)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
-    grams = np.zeros((ORDER, len(data)), np.uint64)
-    before = np.zeros((ORDER, len(data)), np.uint64)
-    rolled, shifted = data.copy(), data
-    for k in range(ORDER):
-        if k:
-            shifted = shifted[:-1] * np.uint64(0x9E3779B97F4A7C15)
-            rolled[k:] += shifted
-        salt = np.uint64(2 * k + 1) << np.uint64(40)
-        grams[k] = np.where(place >= k, mix(rolled ^ salt), 0)
-        if k + 1 < ORDER:  # what precedes the next byte in an n-gram one longer
-            before[k + 1, 1:] = np.where(place[1:] > k, mix(rolled[:-1] ^ salt ^ np.uint64(1 << 60)), 0)
-    before[0] = mix(np.array([7], np.uint64))[0]
-    told = place > 0
-    return grams[:, told], before[:, told], owner[told]
-
-
 def _word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def ngram_counts(words: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every word, every n-gram and everything that precedes a byte.
-
-    N-grams are counted over distinct words, since they are there to spell the
-    words that frequencies don't know.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n, words in slices(batch.column(1), batch.column(0), WORD_BYTES):
-                yield batch_of(["key", "n"], _word_keys(words).view(np.int64), n)
-                grams, before, owner = _ngrams(words)
-                keys, n = np.unique(np.concatenate([grams.ravel(), before.ravel()]), return_counts=True)
-                yield batch_of(["key", "n"], keys.view(np.int64), n)
-
-    schema = StructType([StructField("key", LongType()), StructField("n", LongType())])
-    return words.select("word", "n").mapInArrow(count, schema).where("key != 0").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _bits(keys: np.ndarray, step: int) -> Iterator[np.ndarray]:
-    """The bits of each key in its segment for one step of the scale, probe by probe."""
-    place = mix(keys ^ np.uint64(step * 0xD6E8FEB86659FD93 % 2**64))
-    hop = (place >> np.uint64(32)) | np.uint64(1)
-    for _ in range(PROBES):
-        yield (place & np.uint64(SEGMENT - 1)).astype(np.int64)
-        place += hop
-
-
-class CountFilter:
-    """Rounded counts of words and n-grams, and the model that uses them."""
-
-    def __init__(self, segments: dict[int, bytes], n_segments: int, total: int, distinct: int):
-        self.n_segments, self.total, self.distinct = n_segments, total, distinct
-        empty = bytes(SEGMENT // 8)
-        self.bits = np.frombuffer(b"".join(segments.get(n, empty) for n in range(n_segments)), np.uint8)
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        steps = np.zeros(len(keys), np.int64)
-        segment = (keys % np.uint64(self.n_segments)).astype(np.int64) * SEGMENT
-        alive, step = np.flatnonzero(keys), 1
-        while len(alive):
-            there = np.ones(len(alive), bool)
-            for place in _bits(keys[alive], step):
-                place += segment[alive]
-                there &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            alive = alive[there]
-            steps[alive] = step
-            step += 1
-        return np.where(steps > 1, STEP ** (steps - 0.5), steps)
-
-    def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """Of each word.  Its frequency is smoothed with its spelling, to which
-        as many occurrences are given as there are distinct words; longer
-        n-grams are smoothed with shorter ones."""
-        grams, before, owner = _ngrams(words)
-        at, keys = pd.factorize(np.concatenate([grams.ravel(), before.ravel()]))
-        found, seen = self.counts(keys)[at].reshape(2, ORDER, -1)
-        chance = np.full(len(owner), 1 / 256)
-        for k in range(ORDER):
-            chance = (np.minimum(found[k], seen[k]) + PRIOR * chance) / (seen[k] + PRIOR)
-        spelled = 10 ** np.bincount(owner, np.log10(chance), len(words))
-        known = self.counts(_word_keys(words))
-        return np.log10(np.maximum((known + (self.distinct + 1) * spelled) / (self.total + self.distinct + 1), 1e-300))
-
-
-def build_filter(ngrams: DataFrame, total: int, distinct: int) -> CountFilter:
-    step = F.floor(F.log(STEP, F.col("n").cast("double")) + F.lit(1e-9)) + 1
-    stepped = ngrams.select("key", step.cast("int").alias("step"))
-    entries = stepped.agg(F.sum("step")).first()[0] or 0
-    n_segments = min(MOST_SEGMENTS, -(-entries * BITS_PER_ENTRY // SEGMENT)) or 1
-
-    def fill(rows: pa.Table) -> pa.Table:
-        keys, steps = rows.column("key").to_numpy().view(np.uint64), rows.column("step").to_numpy()
-        bits = np.zeros(SEGMENT, bool)
-        for step in range(1, steps.max() + 1):
-            for place in _bits(keys[steps >= step], step):
-                bits[place] = True
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"segment": pa.array([int(keys[0] % np.uint64(n_segments))], pa.int32()), "bits": pa.array([packed], pa.binary())})
-
-    # Unsigned remainder, as the filter takes it.
-    segment = F.expr(f"cast(pmod(pmod(key, {n_segments}) + if(key < 0, {2**64 % n_segments}, 0), {n_segments}) as int)")
-    schema = StructType([StructField("segment", IntegerType()), StructField("bits", BinaryType())])
-    rows = stepped.withColumn("segment", segment).groupBy("segment").applyInArrow(fill, schema).collect()
-    return CountFilter({r["segment"]: r["bits"] for r in rows}, n_segments, total, distinct)
-
-
-def word_scores(spark: SparkSession, counts: DataFrame, model: CountFilter) -> DataFrame:
-    """``counts`` with the log10 probability of each word as ``score``."""
-    shared = spark.sparkContext.broadcast(model)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n, words in slices(batch.column(1), batch.column(0), WORD_BYTES):
-                yield batch_of(["word", "n", "score"], pa.array(words, pa.binary()), n, shared.value.log10_probabilities(words))
-
-    schema = StructType([StructField("word", BinaryType()), StructField("n", LongType()), StructField("score", DoubleType())])
-    return counts.select("word", "n").mapInArrow(judge, schema)
-
-
 def sliced(rows: DataFrame, about: Column, text: Column, most_bytes: int) -> DataFrame:
     """Texts put together: a row has the number of a ``slice``, its ``bytes``,
     its ``texts`` and what ``about`` says of each."""
@@ -275,6 +139,60 @@ def range_bits(spark: SparkSession, table: DataFrame, most_bytes: int) -> int:
     return max(size // most_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")), 1).bit_length()
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys sorted, each once, and the place of every given one among them."""
+    at, found = pd.factorize(keys)
+    order = np.argsort(found)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return found[order], places[at]
+
+
+class SpelledWords:
+    """Distinct words with the n-grams that end at each of their bytes.
+
+    A word is predicted from the space before it to the space after it, and
+    the end of a text as a line end.  N-grams are counted over distinct words,
+    since they are there to spell the words that frequencies don't know.
+    """
+
+    def __init__(self, words: list[bytes]):
+        data = np.frombuffer(b"".join([b" " + word + b" " if word else b" \n" for word in words]), np.uint8).astype(np.uint64) + np.uint64(1)
+        size = np.array([len(word) + 2 for word in words])
+        self.words = words
+        self.owner = np.repeat(np.arange(len(words)), size)
+        self.place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
+        grams = np.zeros((ORDER, len(data)), np.uint64)  # 0 where one would begin before the word
+        rolled, shifted = data.copy(), data
+        for k in range(ORDER):
+            if k:
+                shifted = shifted[:-1] * np.uint64(0x9E3779B97F4A7C15)
+                rolled[k:] += shifted
+            grams[k] = np.where(self.place >= max(k, 1), mix(rolled ^ np.uint64(2 * k + 1) << np.uint64(40)), 0)
+        self.keys, self.at = _distinct(np.append(grams.ravel(), ALL_BYTES))
+
+    def times(self, learn: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the words that are learned from."""
+        weight = learn.astype(float)[self.owner] * (self.place > 0)
+        times = np.bincount(self.at, np.append(np.tile(weight, ORDER), weight.sum()), len(self.keys))
+        return np.where(self.keys > 0, times, 0)
+
+    def judge(self, sums: np.ndarray, distinct: int) -> np.ndarray:
+        """Probability of each word's spelling, if ``distinct`` words were
+        learned from.  Longer n-grams are smoothed with shorter ones."""
+        sums = sums[self.at]
+        found, chance = sums[:-1].reshape(ORDER, -1), np.full(len(self.owner), 1 / 256)
+        seen = np.full(len(self.owner), sums[-1])
+        for k in range(ORDER):
+            if k:  # What precedes a byte is the n-gram that ends before it; every word begins with a space.
+                seen = np.where(self.place >= k, np.roll(found[k - 1], 1), 0)
+                if k == 1:
+                    seen[self.place == 1] = distinct
+            chance = (found[k] + PRIOR * chance) / (seen + PRIOR)
+        told = self.place > 0
+        return 10 ** np.bincount(self.owner[told], np.log10(chance[told]), len(self.words))
+
+
 def _score_keys(keys: np.ndarray) -> np.ndarray:
     """Where the log probability of a word is kept, beside its count."""
     return mix(keys ^ np.uint64(0xA0761D6478BD642F))
@@ -300,7 +218,7 @@ class RunningText:
         two = mix(one[self.told - 1] * step + one[self.told])
         three = mix((one[self.third - 2] * step + one[self.third - 1]) * step + one[self.third] + np.uint64(3))
         self.lengths = np.cumsum([len(one), len(two), len(three)])
-        self.keys, self.at = np.unique(np.concatenate([one, two, three, _score_keys(one[self.told])]), return_inverse=True)
+        self.keys, self.at = _distinct(np.concatenate([one, two, three, _score_keys(one[self.told])]))
 
     def times(self, learn: np.ndarray) -> np.ndarray:
         """How often each key occurs in the texts that are learned from."""
@@ -326,6 +244,63 @@ def _given(both: np.ndarray, before: np.ndarray, shorter: np.ndarray) -> np.ndar
     return (MOST_TRUST * both + (PRIOR + (1 - MOST_TRUST) * before) * shorter) / (before + PRIOR)
 
 
+def judged(
+    spark: SparkSession,
+    table: DataFrame,
+    most_bytes: int,
+    kind: type[SpelledWords] | type[RunningText],
+    judge: Callable[[SpelledWords | RunningText, pa.Array, np.ndarray], list],
+    schema: StructType,
+    known: DataFrame | None = None,
+) -> DataFrame:
+    """What ``judge`` makes of each slice, its ids and the sums of its keys.
+
+    ``table`` is a stored one of ``sliced``, about an ``id`` and whether to
+    ``learn``.  ``known`` has further values, by ``key``.
+    """
+    bits = range_bits(spark, table, most_bytes)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, learn, texts in zip(*(batch.column(n) for n in range(3))):
+                some = kind(texts.as_py())
+                yield shares(number.as_py(), some.keys, some.times(np.array(learn.as_py(), bool)), bits)
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            yield shares(None, keys[order], batch.column(1).to_numpy()[order], bits)
+
+    def answer(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = texts.column("ids").combine_chunks().flatten()
+        columns = judge(kind(texts.column("texts")[0].as_py()), ids, in_order(answers))
+        return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], schema.names)
+
+    rows = table.select("slice", "about.learn", "texts").mapInArrow(ask, SHARES)
+    if known is not None:
+        rows = rows.unionByName(known.select("key", "value").mapInArrow(tell, SHARES))
+    own = table.select("slice", F.col("about.id").alias("ids"), "texts").groupBy("slice")
+    return own.cogroup(summed(rows).groupBy("slice")).applyInArrow(answer, schema)
+
+
+def word_scores(spark: SparkSession, counts: DataFrame, total: int, distinct: int) -> DataFrame:
+    """``key`` of each word's probability and its log10 as ``value``.
+
+    A word's frequency is smoothed with its spelling, to which as many
+    occurrences are given as there are distinct words.
+    """
+    path = scratch_path(spark, "words")
+    sliced(counts, F.struct(F.col("n").alias("id"), (F.col("n") > 0).alias("learn")), F.col("word"), WORD_BYTES).write.parquet(path)
+
+    def judge(some: SpelledWords, n: pa.Array, sums: np.ndarray) -> list:
+        chance = (n.to_numpy() + (distinct + 1) * some.judge(sums, distinct)) / (total + distinct + 1)
+        return [_score_keys(_word_keys(some.words)).view(np.int64), np.log10(np.maximum(chance, 1e-300))]
+
+    schema = StructType([StructField("key", LongType()), StructField("value", DoubleType())])
+    return judged(spark, spark.read.parquet(path), WORD_BYTES, SpelledWords, judge, schema)
+
+
 def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Probability of every whole text under the model, beside that of a plain
     word-frequency model.
@@ -336,42 +311,18 @@ def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str
     Each word is judged by the two before it.  A null text is an empty one,
     which has its end alone; repeated rows get a row each.
     """
-    counts_path, words_path, texts_path = (scratch_path(spark, name) for name in ("word-counts", "word-scores", "texts"))
+    counts_path, texts_path = scratch_path(spark, "word-counts"), scratch_path(spark, "texts")
     word_counts(docs, training, text_column).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    learned = counts.where("n > 0")
-    total, distinct = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    word_scores(spark, counts, build_filter(ngram_counts(learned), total, distinct)).write.parquet(words_path)
-
+    total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     about = F.struct(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("learn"))
     sliced(docs, about, F.col(text_column), TEXT_BYTES).write.parquet(texts_path)
-    texts = spark.read.parquet(texts_path)
-    bits = range_bits(spark, texts, TEXT_BYTES)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, learn, some in zip(*(batch.column(n) for n in range(3))):
-                running = RunningText(some.as_py())
-                yield shares(number.as_py(), running.keys, running.times(np.array(learn.as_py(), bool)), bits)
-
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _score_keys(_word_keys(batch.column(0).to_pylist()))
-            order = np.argsort(keys)
-            yield shares(None, keys[order], batch.column(1).to_numpy()[order], bits)
-
     floor = float(np.log10(total + 0.1 * (distinct + 1)))
 
-    def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        running = RunningText(texts.column("texts")[0].as_py())
-        known, base, found = running.judge(in_order(answers))
-        ids = texts.column("ids").combine_chunks().flatten()
-        columns = [ids, running.size, known.astype(np.int64), np.full(len(ids), total), base - running.size * floor, found]
-        return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [id_column, *kinds])
+    def judge(some: RunningText, ids: pa.Array, sums: np.ndarray) -> list:
+        known, base, found = some.judge(sums)
+        return [ids, some.size, known.astype(np.int64), np.full(len(ids), total), base - some.size * floor, found]
 
     kinds = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
     schema = StructType([StructField(id_column, docs.schema[id_column].dataType), *[StructField(name, kind) for name, kind in kinds.items()]])
-    asked = texts.select("slice", "about.learn", "texts").mapInArrow(ask, SHARES)
-    told = spark.read.parquet(words_path).select("word", "score").mapInArrow(tell, SHARES)
-    own = texts.select("slice", F.col("about.id").alias("ids"), "texts").groupBy("slice")
-    return own.cogroup(summed(asked.unionByName(told)).groupBy("slice")).applyInArrow(judge, schema)
+    return judged(spark, spark.read.parquet(texts_path), TEXT_BYTES, RunningText, judge, schema, word_scores(spark, counts, total, distinct))
