@@ -29,7 +29,7 @@ PATTERNS = {
     "address": r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![.-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
     "access key": r"A(?:KIA|SIA)[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,128}",
+    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,128}",
     "name": rf"(?<= )(?=\p{{Lu}})(?<=(?<!\w)(?:{TITLES})\.? )\p{{Lu}}[\p{{L}}'-]{{1,40}}",
 }
 ANY = r"(?<!\w)(?:" + "|".join(PATTERNS.values()) + ")"

@@ -203,6 +203,16 @@ def test_surrogates_keep_kind_identity_and_the_rest(spark):
     assert re.fullmatch(r"From (\d+\.){3}\d+, card 4\d{3} \d{4} \d{4} \d{4}, call \+1 \(\d{3}\) \d{3}-\d{4}; password = \w{14}", new[4])
 
 
+def test_surrogates_for_secrets_after_names_in_any_case(spark):
+    # Made-up secrets.
+    texts = ['TOKEN = "0123456789abcdef0123456789abcdef01234567"', "API_KEY=swordfish99", "Password: opensesame1", "token=lowercase77"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(spark, docs, "key").collect()}
+    for n, text in enumerate(texts):
+        name, value = re.split(r"(?<=[=:])", text)
+        assert new[n].startswith(name) and len(new[n]) == len(text) and value.strip(' "') not in new[n]
+
+
 def test_surrogates_stay_distinct_when_few_are_free(spark):
     # Made-up two-letter names, of which many draw the same surrogate.
     names = [a + b for a in "BCDFGHJKLM" for b in "aeiou"]
