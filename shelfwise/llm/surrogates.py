@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import scratch_path
 
-#: Titles after which a capitalised word is a person's name.
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Г-н|Г-жа"
+#: Titles after which capitalised words are a person's name.
+TITLES = (
+    "Mr|Mrs|Ms|Miss|Mx|Sir|Lady|Lord|Rev|Dr|Dra|Prof|Professor|Professorin|Doctor|Doctora|Doktor|Docteur|Professeur|Profesor|Profesora"
+    "|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|M(?=\\.)|Señor|Señora|Señorita|Sr|Sra|Srta|Don|Doña|Г-н|Г-жа"
+)
+#: A part of a name: a word or an initial, with small words before it as in "von Berg".
+NAME_PART = r"(?:(?:von|van|vom|zu|zum|zur|der|den|ten|de|del|della|di|da|dos|du|la|le|y) ){0,3}\p{Lu}(?:[\p{L}'’-]{1,40}|\.)"
 
 #: What counts as personal data or as a secret.  Each starts where no ASCII
 #: word goes on.  Cheap conditions come first, so that most words are passed
@@ -30,7 +35,13 @@ PATTERNS = {
     "card": r"(?<![.-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
     "access key": r"A(?:KIA|SIA)[0-9A-Z]{16}(?!\w)",
     "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,128}",
-    "name": rf"(?<= )(?=\p{{Lu}})(?<=(?<!\w)(?:{TITLES})\.? )\p{{Lu}}[\p{{L}}'-]{{1,40}}",
+    "phone in pairs": r"(?<!\+)\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,3}(?:[ .-]\d{2}){3,5}(?![\w-])",
+    "national phone": r"(?=[(\d])(?<![.+-])(?:"
+    r"(?:1[ .-])?(?:\(\d{2,5}\) ?|\d{3}[ .-])\d{3,4}[ .-]?\d{4}"  # (310) 555-0100, 310-555-0100
+    r"|0\d(?:[ .-]\d{2}){4}|[6-9]\d{2}(?: \d{2}){3}"  # 01 23 45 67 89, 612 34 56 78
+    r"|\(?0\d{2,4}(?:\) ?|[ /-])\d{3,4}[ -]?\d{3,5}"  # 030 1234567, 0171/1234567, 020 7946 0958
+    r")(?![\w-]|\.\d)",
+    "name": rf"(?<= )(?=[\p{{Lu}}vztdly])(?<=(?<!\w)(?:{TITLES})\.? )(?!(?:{TITLES})\b){NAME_PART}(?: {NAME_PART}){{0,7}}",
 }
 ANY = r"(?<!\w)(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -73,14 +84,16 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
         longer = F.when(draw >= LENGTHEN, F.translate(F.substring(digest, F.lit(90), draw - LENGTHEN + 1), "0123456789", "ghijklmnop")).otherwise("")
         user, host = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
         top = F.substring_index(host, ".", -1)
-        name = changed(entity, kept_end=1)
+        chars, a_letter = F.split(entity, ""), lambda char: F.coalesce(char.rlike(r"^\p{L}$"), F.lit(False))
+        ends_word = lambda i: (i > 0) & a_letter(F.get(chars, i - 1)) & ~a_letter(F.get(chars, i + 1))
+        name = F.array_join(F.transform(chars, lambda c, i: F.when(ends_word(i), c).otherwise(letter(c, i))), "")
         return (
             F.when(entity.contains("@"), F.concat(changed(user), longer, F.lit("@"), changed(F.substring_index(host, ".", 1)), F.lit(".example."), top))
             .when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), F.array_join(F.array(*[(number(F.lit(n)) % 254 + 1).cast("string") for n in range(4)]), "."))
             .when(entity.startswith("+"), changed(entity, 2))
             .when(entity.rlike("^A[KS]IA[0-9A-Z]{16}$"), changed(entity, 4))
-            .when(entity.rlike(r"^[\d -]+$"), changed(entity, 1))
-            .when(entity.rlike(r"^\p{Lu}[\p{L}'-]*$"), F.concat(F.substring(name, F.lit(1), F.length(name) - 1), longer, F.substring(name, F.length(name), F.lit(1))))
+            .when(entity.rlike(r"^[\d ()./-]+$"), changed(entity, 1))
+            .when(entity.rlike(r"^[\p{L}'’. -]+$"), F.concat(F.substring(name, F.lit(1), F.length(name) - 1), longer, F.substring(name, F.length(name), F.lit(1))))
             .otherwise(F.concat(changed(entity), longer))
         )
 

@@ -203,6 +203,22 @@ def test_surrogates_keep_kind_identity_and_the_rest(spark):
     assert re.fullmatch(r"From (\d+\.){3}\d+, card 4\d{3} \d{4} \d{4} \d{4}, call \+1 \(\d{3}\) \d{3}-\d{4}; password = \w{14}", new[4])
 
 
+def test_surrogates_for_whole_names_and_national_numbers(spark):
+    # Made-up people and numbers.
+    found = {
+        "Then Frau Anna Berg came.": "Anna Berg", "Ask Dr. Smith today": "Smith", "Dear Prof Mary J. Jones, hello": "Mary J. Jones", "For Herr Dr. Otto von Stein only": "Otto von Stein",
+        "Call (310) 555-0100 now": "(310) 555-0100", "Call +33 1 23 45 67 89 now": "+33 1 23 45 67 89", "Call 310-555-0100.": "310-555-0100", "Call 01 23 45 67 89.": "01 23 45 67 89", "Call 030 1234567.": "030 1234567",
+    }
+    plain = ["On 2024-01-02 at 10:30 we sold 1,234 of 56 789 items.", "Version 1.2.3, page 310"]
+    docs = spark.createDataFrame(list(enumerate([*found, *plain])), "doc_id long, text string")
+    new = [r["text"] for r in sorted(surrogates.replace_entities(spark, docs, "key").collect())]
+    assert new[len(found) :] == plain
+    for text, (old, entity) in zip(new, found.items()):
+        before, after = old.split(entity)
+        assert text.startswith(before) and text.endswith(after) and len(text) == len(old)
+        assert not {w for w in re.findall(r"\w{3,}", entity) if w != "von"} & set(re.findall(r"\w+", text)), text
+
+
 def test_surrogates_for_secrets_after_names_in_any_case(spark):
     # Made-up secrets.
     texts = ['TOKEN = "0123456789abcdef0123456789abcdef01234567"', "API_KEY=swordfish99", "Password: opensesame1", "token=lowercase77"]
