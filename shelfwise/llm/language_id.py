@@ -26,6 +26,12 @@ MOST_EVIDENCE = 60.0
 TRUST_DECLARED, TRUST_SUFFIX = 0.9, 0.8
 #: Texts that count as much as a host's own.
 HOST_PRIOR = 20.0
+#: Declared languages that at least so many texts have can be learned.
+LEAST_TEXTS = 5
+#: The outcome for texts in none of the learned languages, and how likely it is beforehand.
+OTHER, OTHER_PRIOR = "other", 0.01
+#: Log likelihood of a triple in other languages.  Texts have about -6 in their own language and -10 to -11 in a wrong one.
+OTHER_TRIPLE = -9.5
 #: A text is accepted if a language is at least so likely ...
 LEAST_PROBABILITY = 0.5
 #: ... and so much of it is letters.
@@ -44,14 +50,15 @@ def learn_texts(items: DataFrame, languages: list[str]) -> np.ndarray:
     """Log frequency of each triple by language, from all texts that declare one.
 
     ``items`` has ``text`` and ``declared``.  Tasks send one row for each
-    language, whose size doesn't depend on the corpus.
+    language that they meet, whose size doesn't depend on the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {language: np.zeros(TRIPLES) for language in languages}
+        known, sums = set(languages), {}
         for batch in batches:
             for text, declared in zip(batch.column(0), batch.column(1).to_pylist()):
-                if declared in sums and text.is_valid:
+                if declared in known and text.is_valid:
+                    sums.setdefault(declared, np.zeros(TRIPLES))
                     sums[declared] += np.bincount(_triples(text.as_py().encode()), minlength=TRIPLES)
         yield batch_of(["declared", "sums"], pa.array(list(sums), pa.string()), pa.array([s.tobytes() for s in sums.values()], pa.binary()))
 
@@ -62,7 +69,7 @@ def learn_texts(items: DataFrame, languages: list[str]) -> np.ndarray:
     schema = StructType([StructField("declared", StringType()), StructField("sums", BinaryType())])
     rows = items.select("text", "declared").mapInArrow(count, schema).groupBy("declared").applyInArrow(add, schema).collect()
     found = {r["declared"]: np.frombuffer(r["sums"]) for r in rows}
-    table = np.stack([found.get(language, np.zeros(TRIPLES)) for language in languages]) + 0.5
+    table = np.array([found.get(language, np.zeros(TRIPLES)) for language in languages]).reshape(-1, TRIPLES) + 0.5
     return np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
@@ -72,6 +79,8 @@ def host_habits(items: DataFrame, languages: list[str]) -> DataFrame:
     Counts are grouped by host; those of its domain, its suffix and the corpus
     are sums of them.  Each level is smoothed with the one above.
     """
+    if not languages:
+        return items.select("host", F.array().cast("array<double>").alias("habit")).limit(0)
     counts = items.where(F.col("host").isNotNull()).groupBy("host", "domain", "suffix").agg(
         *[F.sum(F.when(F.col("declared") == language, 1.0).otherwise(0.0)).alias(f"c{n}") for n, language in enumerate(languages)]
     )
@@ -89,7 +98,7 @@ def host_habits(items: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def text_evidence(spark: SparkSession, items: DataFrame, model: np.ndarray, id_column: str) -> DataFrame:
-    """``evidence`` of each text for each language, and its share of ``letters``."""
+    """``evidence`` of each text for each language and at last for any other, and its share of ``letters``."""
     shared = spark.sparkContext.broadcast(model)
 
     def start():
@@ -106,26 +115,28 @@ def _weigh(text: bytes, model: np.ndarray) -> tuple[list[float], float]:
     triples = _triples(text)
     letters = len(b"".join(text.translate(_LETTERS).split())) / max(1, len(b"".join(text.split())))
     if not len(triples):
-        return [0.0] * len(model), letters
-    mean = np.array([row[triples].mean() for row in model], float)
+        return [0.0] * (len(model) + 1), letters
+    mean = np.array([*(row[triples].mean() for row in model), OTHER_TRIPLE], float)
     return (mean * min(len(triples), MOST_EVIDENCE)).tolist(), letters
 
 
 def posterior(languages: list[str], suffixes: dict[str, str]) -> Column:
-    """Probability of each language from ``evidence``, ``declared``, ``suffix``
-    and ``habit``.  What is missing says nothing."""
+    """Probability of each language, and at last of any other, from ``evidence``,
+    ``declared``, ``suffix`` and ``habit``.  What is missing says nothing."""
+    less = lambda trust: float(np.log((1 - trust) / max(1, len(languages))))
 
-    def says(column: str, value: str, trust: float, known: list[str]) -> Column:
-        other = np.log((1 - trust) / max(1, len(languages) - 1))
-        return F.when(F.col(column).isin(known), F.when(F.col(column) == value, float(np.log(trust))).otherwise(float(other))).otherwise(0.0)
+    def says(column: Column, value: str, trust: float) -> Column:
+        return F.when(column == value, float(np.log(trust))).when(column.isNotNull(), less(trust)).otherwise(0.0)
 
+    declared = F.when(F.col("declared").isin(languages), F.col("declared")).when(F.col("declared") != "", OTHER)
+    suffix = F.when(F.col("suffix").isin(list(suffixes)), F.col("suffix"))
     national = {language: suffix for suffix, language in suffixes.items()}
     sums = F.array(*[
         F.col("evidence")[n]
-        + says("declared", language, TRUST_DECLARED, languages)
-        + says("suffix", national.get(language, "-"), TRUST_SUFFIX, list(suffixes))
-        + F.coalesce(F.col("habit")[n], F.lit(0.0))
-        for n, language in enumerate(languages)
+        + says(declared, language, TRUST_DECLARED)
+        + says(suffix, national.get(language, "-"), TRUST_SUFFIX)
+        + (F.lit(float(np.log(OTHER_PRIOR))) if language == OTHER else F.coalesce(F.col("habit")[n], F.lit(0.0)))
+        for n, language in enumerate([*languages, OTHER])
     ])
     powers = F.transform(sums, lambda x: F.exp(x - F.array_max(sums)))
     return F.transform(powers, lambda x: x / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
@@ -134,7 +145,7 @@ def posterior(languages: list[str], suffixes: dict[str, str]) -> Column:
 def identify(
     spark: SparkSession,
     items: DataFrame,
-    languages: tuple[str, ...] = ("de", "en", "es", "fr"),
+    languages: tuple[str, ...] | None = None,
     suffixes: dict[str, str] | None = None,
     id_column: str = "doc_id",
 ) -> DataFrame:
@@ -144,22 +155,26 @@ def identify(
     ``domain`` and ``suffix``; all but the id may be null.  An item without
     letters has no language: it is null, with probability 0, and not accepted.
     Repeated rows get a row each.  ``suffixes`` are national ones with their
-    language.
+    language.  Unless ``languages`` are given, they are those that enough items
+    declare; a text in none of them is ``other`` and not accepted.
     """
-    names = sorted(languages)
+    if languages is None:
+        often = items.where("declared != ''").groupBy("declared").count().where(F.col("count") >= LEAST_TEXTS)
+        languages = tuple(row["declared"] for row in often.collect())
+    names = sorted(set(languages) - {OTHER})
     suffixes = {language: language for language in names} if suffixes is None else suffixes
     about = items.select(F.struct(F.col(id_column).alias("id"), "declared", "host", "suffix").alias("about"), "text")
     evidence = text_evidence(spark, about, learn_texts(items, names), "about")
-    best = F.array_max("chances")
+    best, language = F.array_max("chances"), F.array(*map(F.lit, [*names, OTHER]))[F.array_position("chances", F.array_max("chances")).cast("int") - 1]
     return (
         evidence.select("about.*", "evidence", "letters")
         .join(host_habits(items, names), "host", "left")
         .withColumn("chances", posterior(names, suffixes))
         .select(
             F.col("id").alias(id_column),
-            F.when(F.col("letters") > 0, F.array(*map(F.lit, names))[F.array_position("chances", best).cast("int") - 1]).alias("language"),
+            F.when(F.col("letters") > 0, language).alias("language"),
             F.when(F.col("letters") > 0, best).otherwise(0.0).alias("probability"),
-            ((best >= LEAST_PROBABILITY) & (F.col("letters") >= LEAST_LETTERS)).alias("accepted"),
+            ((language != OTHER) & (best >= LEAST_PROBABILITY) & (F.col("letters") >= LEAST_LETTERS)).alias("accepted"),
         )
     )
 

@@ -186,6 +186,17 @@ def test_languages_from_text_and_surroundings(spark):
     assert [(found[n]["language"], found[n]["accepted"]) for n in (42, 43)] == [(None, False)] * 2
 
 
+def test_languages_are_those_that_texts_declare(spark):
+    texts = {"en": "the boat and the river are old and grey today", "nl": "het oude schip vaart vandaag over de grijze rivier", "de": "der alte Fluss und das graue Boot sind heute da"}
+    finnish = "tyttö juoksee metsässä ja kuuntelee lintujen laulua aamulla"
+    rows = [(n, texts[lang], lang, f"host{n % 4}") for n, lang in enumerate([*texts] * 20)] + [(90, finnish, "fi", "host1"), (91, finnish, None, None), (92, texts["nl"], None, None)]
+    items = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string").selectExpr("*", "string(null) domain", "string(null) suffix")
+    found = {r["doc_id"]: (r["language"], r["accepted"]) for r in language_id.identify(spark, items).collect()}
+    assert all(found[n] == (lang, True) for n, _, lang, _ in rows[:60]) and found[92] == ("nl", True)
+    assert found[90] == found[91] == ("other", False)
+    assert {(r["language"], r["accepted"]) for r in language_id.identify(spark, items.where("declared is null")).collect()} == {("other", False)}
+
+
 def test_surrogates_keep_kind_identity_and_the_rest(spark):
     # Made-up people, addresses and secrets.
     texts = [
