@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,29 +19,42 @@ from shelfwise.llm.jobs import vocabulary_path
 from shelfwise.session import read_table, scratch_path
 
 
-def _without(spark: SparkSession, docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
-    """Documents but for the rejected.  Their ids are stored first, so that
-    Spark knows whether they are few enough to be sent to the documents."""
-    path = scratch_path(spark, "rejected")
-    judged.where(rejected & F.col("doc_id").isNotNull()).select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+def _without(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame], DataFrame], rejected: Column) -> DataFrame:
+    """Documents but for the rejected.
+
+    Ids may be missing or repeated, so each row is stored with a number and
+    judged by itself: ``judge`` gets the id and the number as ``doc_id``, in
+    whose order missing ids come last.  The rejected are stored first, so that
+    Spark knows whether they are few enough to be sent to the documents.
+    """
+    numbered, path, row = scratch_path(spark, "numbered"), scratch_path(spark, "rejected"), "_" * (1 + max(map(len, docs.columns)))
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    own = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    judge(rows.withColumn("doc_id", own)).where(rejected).select(F.col("doc_id.row").alias(row)).write.parquet(path)
+    return rows.join(spark.read.parquet(path), row, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose language is clear.  Null and empty texts have none."""
     nothing = F.lit(None).cast("string")
-    items = docs.select("doc_id", "text", F.lower("lang").alias("declared"), F.col("source").alias("host"), nothing.alias("domain"), nothing.alias("suffix"))
-    return _without(spark, docs, language_id.identify(spark, items), ~F.col("accepted"))
+
+    def judge(rows: DataFrame) -> DataFrame:
+        items = rows.select("doc_id", "text", F.lower("lang").alias("declared"), F.col("source").alias("host"), nothing.alias("domain"), nothing.alias("suffix"))
+        return language_id.identify(spark, items)
+
+    return _without(spark, docs, judge, ~F.col("accepted"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that pass the latest quality policy."""
-    return _without(spark, docs, quality_rules.ledger(docs), ~quality_rules.passes())
+    return _without(spark, docs, quality_rules.ledger, ~quality_rules.passes())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    return _without(spark, docs, shingle_join.near_copy_groups(spark, docs), F.col("doc_id") != F.col("component_id"))
+    """Keeps the document with the smallest id of each group of near copies,
+    and one row of it."""
+    return _without(spark, docs, lambda rows: shingle_join.near_copy_groups(spark, rows), F.col("doc_id.row") != F.col("component_id.row"))
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

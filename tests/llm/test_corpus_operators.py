@@ -270,3 +270,12 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, tmp_path):
     assert {6, 13, *range(21, 41)} <= packed and not packed & {0, 1, 2, 3, 4, 5, 7, 8, 9, 15}
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, table.limit(0), str(tmp_path)).collect()
+
+
+def test_pipeline_stages_judge_rows_with_missing_or_repeated_ids(spark):
+    good = [prose(seed, 60) for seed in range(50, 54)]
+    rows = [(1, good[0]), (1, good[0]), (2, good[1]), (2, "too short"), (None, good[2]), (None, "short too"), (None, good[0]), (3, good[3])]
+    docs = spark.createDataFrame([(n, text, "en", "web", len(text)) for n, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert sorted((r["doc_id"] or 9, r["text"]) for r in docs.collect()) == [(1, good[0]), (2, good[1]), (3, good[3]), (9, good[2])]
