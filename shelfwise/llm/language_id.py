@@ -8,6 +8,7 @@ and the whole corpus, so that rare hosts lean on their surroundings.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ OTHER, OTHER_PRIOR = "other", 0.01
 OTHER_TRIPLE = -9.5
 #: A text is accepted if a language is at least so likely ...
 LEAST_PROBABILITY = 0.5
-#: ... and so much of it is letters.
+#: ... and so much of its words is letters.  Numbers and signs that stand alone are no words.
 LEAST_LETTERS = 0.5
 
 
@@ -43,6 +44,7 @@ def _triples(text: bytes) -> np.ndarray:
     return ((data[:-2] * np.uint32(961) + data[1:-1]) * np.uint32(967) + data[2:]) % np.uint32(TRIPLES) if len(data) > 2 else data[:0]
 
 
+_NO_WORD = re.compile(rb"(?<!\S)[^\sA-Za-z\x80-\xff]++(?!\S)")
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 32 for b in LOWER)
 
 
@@ -98,7 +100,7 @@ def host_habits(items: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def text_evidence(spark: SparkSession, items: DataFrame, model: np.ndarray, id_column: str) -> DataFrame:
-    """``evidence`` of each text for each language and at last for any other, and its share of ``letters``."""
+    """``evidence`` of each text for each language and at last for any other, and the share of ``letters`` in its words."""
     shared = spark.sparkContext.broadcast(model)
 
     def start():
@@ -113,7 +115,7 @@ def text_evidence(spark: SparkSession, items: DataFrame, model: np.ndarray, id_c
 
 def _weigh(text: bytes, model: np.ndarray) -> tuple[list[float], float]:
     triples = _triples(text)
-    letters = len(b"".join(text.translate(_LETTERS).split())) / max(1, len(b"".join(text.split())))
+    letters = len(b"".join(text.translate(_LETTERS).split())) / max(1, len(b"".join(_NO_WORD.sub(b"", text).split())))
     if not len(triples):
         return [0.0] * (len(model) + 1), letters
     mean = np.array([*(row[triples].mean() for row in model), OTHER_TRIPLE], float)

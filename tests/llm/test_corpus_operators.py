@@ -197,6 +197,14 @@ def test_languages_are_those_that_texts_declare(spark):
     assert {(r["language"], r["accepted"]) for r in language_id.identify(spark, items.where("declared is null")).collect()} == {("other", False)}
 
 
+def test_numbers_beside_words_do_not_hide_the_language(spark):
+    # Made-up card numbers.
+    texts = ["the boat and the river are old and grey today"] * 20 + ["the boat and the river are old " + "4111 1111 1111 1111 " * 20, "4111 1111 " * 9]
+    items = spark.createDataFrame([(n, text, "en") for n, text in enumerate(texts)], "doc_id long, text string, declared string")
+    found = language_id.identify(spark, items.selectExpr("*", "string(null) host", "string(null) domain", "string(null) suffix")).collect()
+    assert {r["doc_id"]: r["accepted"] for r in found} == {n: n < 21 for n in range(22)}
+
+
 def test_surrogates_keep_kind_identity_and_the_rest(spark):
     # Made-up people, addresses and secrets.
     texts = [
