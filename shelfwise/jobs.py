@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import dimensions, quality
-from shelfwise.plans import feedback_reports, inventory_reports, sales_reports
+from shelfwise.operators.names import conform_product_names as conform_names
+from shelfwise.operators.purchases import verified_reviews as link_purchases
+from shelfwise.plans import feedback_reports, inventory_reports, sales_reports, supplier_reports
+from shelfwise.plans.etl import load_with_quarantine as load_good_rows
 from shelfwise.plans.etl import run_etl as run_etl_plan
-from shelfwise.plans.warehouse import ReportWarehouse, Staging, build_warehouse
+from shelfwise.plans.report_store import refresh_reports
+from shelfwise.plans.warehouse import ReportWarehouse, Staging, build_warehouse, open_warehouse
+from shelfwise.schemas import SALES_COLUMNS
 from shelfwise.session import read_table, scratch_path
-from shelfwise.sources import csv_lines, feedback, sales
+from shelfwise.sources import csv_lines, feedback, landing, sales
 from shelfwise.sources.warehouse_store import write_warehouse as store_warehouse
 
 
@@ -124,22 +129,35 @@ def build_fact_inventory_from_counts(spark: SparkSession, tables_dir: str) -> Da
     return build_warehouse(stage(spark, tables_dir), with_ids=True, inventory_from_counts=True).fact_inventory
 
 
+def conform_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = stage(spark, tables_dir)
+    return conform_names(st.sales, st.feedback, st.stock_list)
+
+
 # Checks
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return build_warehouse(stage(spark, tables_dir), with_ids=True).tables()
 
 
+def _stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The seven tables, stored once, so that a check that reads a table for
+    several links doesn't build it again."""
+    path = scratch_path(spark, "warehouse")
+    store_warehouse(_tables(spark, tables_dir), path)
+    return open_warehouse(spark, path).tables()
+
+
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_primary_keys(_tables(spark, tables_dir))
+    return quality.check_primary_keys(_stored_tables(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(_tables(spark, tables_dir))
+    return quality.check_foreign_keys(_stored_tables(spark, tables_dir))
 
 
 def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_column_types(_tables(spark, tables_dir))
+    return quality.check_column_types(_stored_tables(spark, tables_dir))
 
 
 def dropped_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,14 +174,23 @@ def write_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_warehouse(_tables(spark, tables_dir), scratch_path(spark, "warehouse"))
 
 
+def _judged_once(spark: SparkSession, tables_dir: str) -> tuple[Staging, dict[str, DataFrame], DataFrame]:
+    """Staging, the rejected lines of every feed, and the sales of the web-order
+    exports.  Each line is judged once."""
+    lines = {name: read_table(spark, tables_dir, f"{name}_lines") for name in ("sales_export", "stock_list", "inventory")}
+    judged = {name: landing.FEEDS[name].judge(rows) for name, rows in lines.items()}
+    judged["feedback"] = feedback.judge_feedback(read_feedback_raw(spark, tables_dir))
+    path = scratch_path(spark, "staged")
+    split = {name: landing.split_once(rows, landing.FEEDS[name].columns, f"{path}/{name}") for name, rows in judged.items()}
+    staging = Staging(current_sales(spark, tables_dir), *[split[name][0] for name in ("feedback", "stock_list", "inventory")])
+    return staging, {f"{name}_rejects": rejects for name, (_, rejects) in split.items()}, split["sales_export"][0].select(*SALES_COLUMNS)
+
+
 def _rebuild(spark: SparkSession, tables_dir: str, sales_from_exports: bool) -> DataFrame:
-    st = stage(spark, tables_dir, sales_from_exports=sales_from_exports)
-    quarantine = {
-        "feedback_rejects": feedback.feedback_rejects(feedback.read_feedback_raw(read_table(spark, tables_dir, "feedback_raw"))),
-        "csv_line_rejects": csv_line_rejects(spark, tables_dir),
-    }
-    target = scratch_path(spark, "warehouse")
-    return run_etl_plan(st, target, quarantine=quarantine, quarantine_path=scratch_path(spark, "quarantine"))
+    staging, rejects, exported = _judged_once(spark, tables_dir)
+    if sales_from_exports:
+        staging.sales = exported
+    return run_etl_plan(staging, scratch_path(spark, "warehouse"), quarantine=rejects, quarantine_path=scratch_path(spark, "quarantine"))
 
 
 def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +201,17 @@ def run_etl_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rebuild(spark, tables_dir, sales_from_exports=True)
 
 
+def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_good_rows(stage(spark, tables_dir), scratch_path(spark, "warehouse"))
+
+
+def refresh_reports_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores a warehouse, then every report from that alone."""
+    path = scratch_path(spark, "warehouse")
+    store_warehouse(_tables(spark, tables_dir), path)
+    return refresh_reports(spark, path, scratch_path(spark, "reports"))
+
+
 # Sales reports
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,8 +308,22 @@ def critical_inventory_high_volume(spark: SparkSession, tables_dir: str) -> Data
     return inventory_reports.critical_inventory(warehouse(spark, tables_dir), min_sold=750)
 
 
+# Supplier reports
+
+def supplier_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supplier_reports.supplier_sales_summary(warehouse(spark, tables_dir))
+
+
+def product_supplier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supplier_reports.product_supplier_history(read_stock_list_csv(spark, tables_dir))
+
+
 # Feedback reports
 
+def verified_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return link_purchases(parse_feedback(spark, tables_dir), current_sales(spark, tables_dir))
+
+
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedback_reports.rating_distribution(warehouse(spark, tables_dir))
 

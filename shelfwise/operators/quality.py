@@ -56,7 +56,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _column_rules(df: DataFrame) -> list[tuple[str, str, Column]]:
+def column_rules(df: DataFrame) -> list[tuple[str, str, Column]]:
+    """Column, rule and the test for a value that breaks it."""
     rules = []
     for field in df.schema.fields:
         c = F.col(field.name)
@@ -76,7 +77,7 @@ def check_column_types(tables: dict[str, DataFrame]) -> DataFrame:
     table; zero counts are left out."""
     frames = []
     for table, df in tables.items():
-        rules = _column_rules(df)
+        rules = column_rules(df)
         if not rules:
             continue
         counts = df.agg(*[F.count_if(test).alias(f"r{i}") for i, (_, _, test) in enumerate(rules)])

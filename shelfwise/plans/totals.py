@@ -18,11 +18,13 @@ def sales_totals(fact_sales: DataFrame) -> DataFrame:
     """product_id, total_quantity_sold, total_revenue, number_of_orders.
 
     ``order_id`` is the key of the sales fact, so a plain count equals the
-    distinct count of orders without a second shuffle."""
+    distinct count of orders without a second shuffle.  A fact that is already
+    summed has ``number_of_orders`` instead."""
+    orders = F.sum("number_of_orders") if "number_of_orders" in fact_sales.columns else F.count("order_id")
     return fact_sales.groupBy("product_id").agg(
         F.sum("quantity_sold").alias("total_quantity_sold"),
         F.sum("sales_revenue").alias("total_revenue"),
-        F.count("order_id").alias("number_of_orders"),
+        orders.alias("number_of_orders"),
     )
 
 

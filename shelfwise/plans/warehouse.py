@@ -22,7 +22,8 @@ from shelfwise.operators.facts import (
     build_fact_inventory_from_counts,
     build_fact_sales,
 )
-from shelfwise.sources.warehouse_store import read_warehouse_table
+from shelfwise.sources.versions import latest_version
+from shelfwise.sources.warehouse_store import stored_tables
 
 
 @dataclass
@@ -62,10 +63,18 @@ class Warehouse:
         """Rows that have a ``product_id``, with its ``product_name``."""
         return rows.join(self.dim_product.select("product_id", "product_name"), "product_id")
 
+    def product_suppliers(self) -> DataFrame:
+        """product_id and supplier_name of the products that have a supplier."""
+        return _product_suppliers(self.dim_product, self.dim_supplier)
+
+
+def _product_suppliers(dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    return dim_product.join(dim_supplier, "supplier_id").select("product_id", "supplier_name")
+
 
 def open_warehouse(spark: SparkSession, path: str) -> Warehouse:
     """The warehouse stored at ``path``, ready for every report."""
-    return Warehouse(**{f.name: read_warehouse_table(spark, path, f.name) for f in fields(Warehouse)})
+    return Warehouse(**stored_tables(spark, latest_version(spark, path)))
 
 
 class ReportWarehouse:
@@ -100,6 +109,12 @@ class ReportWarehouse:
     def with_names(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("product_name", F.col("product_id"))
 
+    def product_suppliers(self) -> DataFrame:
+        """Supplier ids follow the order of names, so the product's lowest id
+        belongs to its smallest name."""
+        listed = self._staging.stock_list.where("product_name is not null and supplier_name is not null")
+        return listed.groupBy(F.col("product_name").alias("product_id")).agg(F.min("supplier_name").alias("supplier_name"))
+
 
 class WarehouseBuild:
     """Builds each table on first use and keeps it, so a report that reads
@@ -161,6 +176,9 @@ class WarehouseBuild:
         """Rows that have a ``product_id``, with its ``product_name``."""
         return rows.join(self._product_keys, "product_id")
 
+    def product_suppliers(self) -> DataFrame:
+        return _product_suppliers(self.dim_product, self.dim_supplier)
+
     @cached_property
     def _product_keys(self) -> DataFrame:
         """Product ids by name.  Facts need only these two columns, which do

@@ -23,6 +23,9 @@ from shelfwise.functions.expressions import (
 )
 
 _REJECT_COLUMNS = ["source", "file_name", "line_no", "line", "reason"]
+SALES_EXPORT_COLUMNS = ["file_name", "line_no", "order_id", "customer_id", "product_name", "quantity_sold", "sales_revenue", "order_date"]
+STOCK_LIST_COLUMNS = ["file_name", "line_no", "product_code", "product_name", "stock_level", "reorder_point", "supplier_name", "snapshot_date"]
+INVENTORY_COLUMNS = ["file_name", "line_no", "product_id", "stock_level", "reorder_point", "snapshot_date"]
 
 
 def _split(lines: DataFrame, width: int) -> DataFrame:
@@ -38,11 +41,11 @@ def _field(i: int) -> Column:
 
 
 def _judge(df: DataFrame, parsed: dict[str, Column], checks: list[Column]) -> DataFrame:
-    """One row per line with its parsed values and ``_reason`` (NULL when
+    """One row per line with its parsed values and ``reason`` (NULL when
     accepted).
 
     The parsed line is built as one struct and unpacked with ``inline``.
-    A filter on ``_reason`` then stays above the Generate, so the field
+    A filter on ``reason`` then stays above the Generate, so the field
     split is evaluated once per line; filtering a plain projection would let
     Catalyst inline the split into every field reference of the predicate.
     """
@@ -53,12 +56,12 @@ def _judge(df: DataFrame, parsed: dict[str, Column], checks: list[Column]) -> Da
     record = F.struct(
         F.col("file_name"), F.col("line_no"), F.col("line"),
         *[expr.alias(name) for name, expr in parsed.items()],
-        reason.alias("_reason"),
+        reason.alias("reason"),
     )
     return df.select(F.inline(F.array(record)))
 
 
-def _sales_export_parsed(lines: DataFrame) -> DataFrame:
+def judge_sales_export(lines: DataFrame) -> DataFrame:
     df = _split(lines, 6)
     quantity, quantity_ok = integer_field(_field(3))
     revenue, revenue_ok = revenue_field(_field(4))
@@ -79,14 +82,13 @@ def read_sales_export_csv(lines: DataFrame) -> DataFrame:
     (Order ID, Product Name, Customer ID, Quantity Sold, Sales Revenue,
     Order Date).  Repeated lines each give a row."""
     return (
-        _sales_export_parsed(lines)
-        .where(F.col("_reason").isNull())
-        .select("file_name", "line_no", "order_id", "customer_id", "product_name",
-                "quantity_sold", "sales_revenue", "order_date")
+        judge_sales_export(lines)
+        .where(F.col("reason").isNull())
+        .select(*SALES_EXPORT_COLUMNS)
     )
 
 
-def _stock_list_parsed(lines: DataFrame) -> DataFrame:
+def judge_stock_list(lines: DataFrame) -> DataFrame:
     df = _split(lines, 5)
     stock, stock_ok = integer_field(_field(2))
     reorder, reorder_ok = integer_field(_field(3))
@@ -108,14 +110,13 @@ def read_stock_list_csv(lines: DataFrame) -> DataFrame:
     date in the file name, or NULL if it has none that exists.  Texts are kept
     exactly; negative stock is kept."""
     return (
-        _stock_list_parsed(lines)
-        .where(F.col("_reason").isNull())
-        .select("file_name", "line_no", "product_code", "product_name", "stock_level",
-                "reorder_point", "supplier_name", "snapshot_date")
+        judge_stock_list(lines)
+        .where(F.col("reason").isNull())
+        .select(*STOCK_LIST_COLUMNS)
     )
 
 
-def _inventory_parsed(lines: DataFrame) -> DataFrame:
+def judge_inventory(lines: DataFrame) -> DataFrame:
     df = _split(lines, 4)
     product, product_ok = integer_field(_field(0))
     stock, stock_ok = integer_field(_field(1))
@@ -134,28 +135,28 @@ def read_inventory_csv(lines: DataFrame) -> DataFrame:
     """Typed rows of the weekly stock counts
     (product_id, stock_level, reorder_point, snapshot_date)."""
     return (
-        _inventory_parsed(lines)
-        .where(F.col("_reason").isNull())
-        .select("file_name", "line_no", "product_id", "stock_level", "reorder_point", "snapshot_date")
+        judge_inventory(lines)
+        .where(F.col("reason").isNull())
+        .select(*INVENTORY_COLUMNS)
     )
 
 
 def _rejects(parsed: DataFrame, source: str) -> DataFrame:
-    return parsed.where(F.col("_reason").isNotNull()).select(
-        F.lit(source).alias("source"), "file_name", "line_no", "line", F.col("_reason").alias("reason")
+    return parsed.where(F.col("reason").isNotNull()).select(
+        F.lit(source).alias("source"), "file_name", "line_no", "line", "reason"
     )
 
 
 def sales_export_rejects(lines: DataFrame) -> DataFrame:
-    return _rejects(_sales_export_parsed(lines), "sales_export")
+    return _rejects(judge_sales_export(lines), "sales_export")
 
 
 def stock_list_rejects(lines: DataFrame) -> DataFrame:
-    return _rejects(_stock_list_parsed(lines), "stock_list")
+    return _rejects(judge_stock_list(lines), "stock_list")
 
 
 def inventory_rejects(lines: DataFrame) -> DataFrame:
-    return _rejects(_inventory_parsed(lines), "inventory")
+    return _rejects(judge_inventory(lines), "inventory")
 
 
 def csv_line_rejects(sales_export_lines: DataFrame, stock_list_lines: DataFrame,

@@ -9,12 +9,19 @@ is set aside with a reason instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FIELDS = "Customer_ID:string,Product_ID:string,Rating:string,Review_Text:string,Feedback_Date:string"
 _RATING = r"^[+-]?[0-9]+$"
 _DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ].*)?$"
+# What stands before a number, with whole texts passed over, and the number.
+# Matches follow on each other, so a malformed number ends the search and stays
+# for the parser to judge.
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])"
+)
 
 PARSED_COLUMNS = ["file_name", "line_no", "customer_id", "product_name", "rating", "review_text", "feedback_date"]
 
@@ -28,11 +35,20 @@ def read_feedback_raw(feed: DataFrame) -> DataFrame:
     )
 
 
-def _judged(raw: DataFrame) -> DataFrame:
+def _numbers_as_written(line: Column) -> Column:
+    """The line with each number outside of texts put in quotes.  A JSON
+    parser would hand on 12.50 as 12.5 and cut long decimals.  Only lines that
+    may hold such a number are rewritten."""
+    return F.when(line.rlike(r":\s*-?[0-9]+[.eE]"), F.regexp_replace(line, _NUMBER, '$1"$2"')).otherwise(line)
+
+
+def judge_feedback(raw: DataFrame) -> DataFrame:
+    """Every line with its parsed values and the ``reason`` to set it aside,
+    NULL if there is none."""
     # The line is parsed as the first of two array elements.  Whatever follows
     # its object either breaks the array or changes the number of elements.
     pair = F.from_json(
-        F.concat(F.lit("["), F.col("feedback_json"), F.lit(",null]")), f"array<struct<{_FIELDS}>>",
+        F.concat(F.lit("["), _numbers_as_written(F.col("feedback_json")), F.lit(",null]")), f"array<struct<{_FIELDS}>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     is_object = F.col("feedback_json").rlike(r"^\s*\{") & (F.size("_pair") == 2) & F.col("_doc").isNotNull()
@@ -66,15 +82,16 @@ def parse_feedback(raw: DataFrame) -> DataFrame:
     ``rating`` is an integer or a string holding a signed integer, in 32
     bits, with no range check.  ``feedback_date`` is a string starting
     yyyy-mm-dd, optionally followed by 'T' or a space and an ignored time.
-    A missing or null field gives NULL.  Texts are not trimmed.
+    A missing or null field gives NULL.  Texts are not trimmed; a number in
+    the place of a text is kept as written.
     """
-    return _judged(raw).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    return judge_feedback(raw).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 
 def feedback_rejects(raw: DataFrame) -> DataFrame:
     """Lines that ``parse_feedback`` sets aside, with the first reason of
     ``not_object``, ``rating`` and ``date``."""
-    return _judged(raw).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return judge_feedback(raw).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
 # Reference SQL (DuckDB).

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 
 from shelfwise.plans import feedback_reports, inventory_reports, sales_reports
-from shelfwise.plans.etl import WarehouseValidationError, run_etl
+from shelfwise.plans.etl import WarehouseValidationError, load_with_quarantine, read_quarantine, run_etl
+from shelfwise.plans.report_store import REPORTS, read_report, refresh_reports
 from shelfwise.plans.warehouse import ReportWarehouse, Staging, build_warehouse, open_warehouse
+from shelfwise.sources.versions import latest_version, new_version
 from shelfwise.sources.warehouse_store import read_warehouse_table, write_warehouse
 
 D = datetime.date
@@ -55,7 +57,7 @@ def test_write_warehouse_round_trip(spark):
         back = read_warehouse_table(spark, target, name)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
         assert back.exceptAll(df.select(*back.columns)).count() == 0
-    assert os.path.isdir(os.path.join(target, "fact_inventory", "time_id=1706745600"))
+    assert os.path.isdir(os.path.join(latest_version(spark, target), "fact_inventory", "time_id=1706745600"))
     with pytest.raises(FileExistsError):
         write_warehouse(tables, target)
 
@@ -104,3 +106,58 @@ def test_reports_agree_on_staged_and_stored_tables(spark):
                    feedback_reports.rating_distribution):
         rows = report(staged).collect()
         assert rows and rows == report(stored).collect()
+
+
+def test_an_overwrite_that_breaks_off_leaves_the_old_tables(spark, tmp_path):
+    target = str(tmp_path / "tables")
+    with new_version(spark, target) as first:
+        spark.range(3).write.parquet(f"{first}/t")
+    assert latest_version(spark, target) == first
+    with pytest.raises(FileExistsError), new_version(spark, target):
+        pass
+    with pytest.raises(ZeroDivisionError), new_version(spark, target, overwrite=True) as broken:
+        spark.range(5).write.parquet(f"{broken}/t")
+        1 / 0
+    assert latest_version(spark, target) == first and os.listdir(target) == [os.path.basename(first)]
+    with new_version(spark, target, overwrite=True) as second:
+        spark.range(5).write.parquet(f"{second}/t")
+        assert latest_version(spark, target) == first
+    assert latest_version(spark, target) == second and spark.read.parquet(f"{first}/t").count() == 3
+
+
+def test_bad_rows_take_along_what_refers_to_them(spark):
+    # Made-up faults: a supplier name, an order id and a customer id that are too long, and a repeated order id.
+    staging = _staging(spark)
+    long = "x" * 256
+    staging.stock_list = staging.stock_list.replace("Acme", long, "supplier_name")
+    staging.sales = staging.sales.unionByName(spark.createDataFrame(
+        [("SO-6", "C3", "Desk", 1, None, D(2024, 1, 5)), ("SO-6", "C3", "Desk", 1, None, D(2024, 1, 5)), ("S" * 51, "C3", "Desk", 1, None, D(2024, 1, 5)),
+         ("SO-7", "C" * 51, "Desk", 1, None, D(2024, 1, 5)), (None, "C3", "Desk", 1, None, D(2024, 1, 5)), ("SO-8", "C3", "Desk", 1, None, D(2024, 1, 5))],
+        staging.sales.schema))
+    target = _target()
+    counts = {r["table_name"]: (r["stored_rows"], r["quarantined_rows"]) for r in load_with_quarantine(staging, target).collect()}
+    # The supplier's mug takes two sales, a review and a stock row along; the lamp has another supplier with a lower id.
+    assert counts == {"dim_customer": (3, 1), "dim_supplier": (2, 1), "dim_product": (3, 1), "dim_time": (7, 0),
+                      "fact_sales": (2, 7), "fact_feedback": (1, 1), "fact_inventory": (2, 1)}
+    faults = {r["order_id"]: r["fault"] for r in read_quarantine(spark, target, "fact_sales").collect()}
+    assert faults == {"SO-1": "product_id: not in dim_product", "SO-3": "product_id: not in dim_product", "SO-6": "order_id: repeated key",
+                      "S" * 51: "order_id: length", "SO-7": "customer_id: length", None: "order_id: missing key"}
+    built = build_warehouse(staging).tables()
+    for table, rows in built.items():
+        both = read_quarantine(spark, target, table).drop("fault").unionByName(read_warehouse_table(spark, target, table))
+        assert sorted(map(str, both.collect())) == sorted(map(str, rows.select(*both.columns).collect()))
+    with pytest.raises(FileExistsError):
+        load_with_quarantine(staging, target)
+
+
+def test_stored_reports_equal_those_of_the_staged_rows(spark):
+    warehouse, reports = _target(), _target()
+    run_etl(_staging(spark), warehouse).collect()
+    staged = ReportWarehouse(_staging(spark))
+    first = {r["report_name"]: r["row_count"] for r in refresh_reports(spark, warehouse, reports).collect()}
+    assert set(first) == set(REPORTS) and len(first) == 14
+    for name, report in REPORTS.items():
+        rows, expected = read_report(spark, reports, name), report(staged)
+        assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in expected.schema], name
+        assert first[name] == rows.count() and sorted(map(str, rows.collect())) == sorted(map(str, expected.collect())), name
+    assert {r["report_name"]: r["row_count"] for r in refresh_reports(spark, warehouse, reports).collect()} == first
