@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import dimensions, quality
 from shelfwise.operators.names import conform_product_names as conform_names
 from shelfwise.operators.purchases import verified_reviews as link_purchases
+from shelfwise.operators.sentiment import review_sentiment as judge_reviews
 from shelfwise.plans import feedback_reports, inventory_reports, sales_reports, supplier_reports
 from shelfwise.plans.etl import load_with_quarantine as load_good_rows
 from shelfwise.plans.etl import run_etl as run_etl_plan
@@ -324,6 +325,10 @@ def verified_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_purchases(parse_feedback(spark, tables_dir), current_sales(spark, tables_dir))
 
 
+def review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return judge_reviews(parse_feedback(spark, tables_dir), scratch_path(spark, "sentiment"))
+
+
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedback_reports.rating_distribution(warehouse(spark, tables_dir))
 
