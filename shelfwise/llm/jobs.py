@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_pairs, language_id, language_model, packing, quality_model, quality_rules, shingle_join, surrogates, topk_search, toxicity
+from shelfwise.llm import byte_pairs, language_id, language_model, packing, quality_model, quality_rules, shingle_join, surrogates, topk_search, toxicity, whitening
 from shelfwise.session import read_table
 
 
@@ -108,3 +108,10 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document's shingle set and the group of near copies it belongs to."""
     return shingle_join.near_copy_groups(spark, read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 main components of every vector, uncorrelated and of variance 1."""
+    vectors = topk_search.quantise(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=64)
+    shifted = vectors.withColumn("vector", F.transform("vector", lambda x: x + 1_000_000))
+    return whitening.whiten(spark, shifted, k=16).withColumnRenamed("id", "vec_id")
