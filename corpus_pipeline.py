@@ -11,27 +11,39 @@ import os
 import secrets
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import language_id, packing, quality_rules, shingle_join, surrogates
 from shelfwise.llm.jobs import vocabulary_path
-from shelfwise.session import read_table, scratch_path
+from shelfwise.session import read_table, scratch_path, short_lived_scratch, stored
+
+
+def _numbered(spark: SparkSession, docs: DataFrame, row: str) -> DataFrame:
+    """Documents with the place of each in its file, which stays the same
+    however often they are read, so no numbered copy is needed."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn(row, place)
+    except AnalysisException:  # they don't come from Parquet files
+        return stored(docs, scratch_path(spark, "documents")).withColumn(row, place)
 
 
 def _without(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame], DataFrame], rejected: Column) -> DataFrame:
     """Documents but for the rejected.
 
-    Ids may be missing or repeated, so each row is stored with a number and
-    judged by itself: ``judge`` gets the id and the number as ``doc_id``, in
-    whose order missing ids come last.  The rejected are stored first, so that
-    Spark knows whether they are few enough to be sent to the documents.
+    Ids may be missing or repeated, so each row is judged by itself: ``judge``
+    gets the id and the row's place as ``doc_id``, in whose order missing ids
+    come last.  The rejected are stored first, so that Spark knows whether
+    they are few enough to be sent to the documents, and what the judge wrote
+    on the way is removed.
     """
-    numbered, path, row = scratch_path(spark, "numbered"), scratch_path(spark, "rejected"), "_" * (1 + max(map(len, docs.columns)))
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(numbered)
-    rows = spark.read.parquet(numbered)
+    path, row = scratch_path(spark, "rejected"), "_" * (1 + max(map(len, docs.columns)))
+    rows = _numbered(spark, docs, row)
     own = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
-    judge(rows.withColumn("doc_id", own)).where(rejected).select(F.col("doc_id.row").alias(row)).write.parquet(path)
+    with short_lived_scratch(spark):
+        judge(rows.withColumn("doc_id", own)).where(rejected).select(F.col("doc_id.row").alias(row)).write.parquet(path)
     return rows.join(spark.read.parquet(path), row, "left_anti").select(*docs.columns)
 
 

@@ -6,9 +6,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.versions import remove_folder
+
+_short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``, with
@@ -39,7 +46,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = _short_lived.get() or checkpoint_dir(spark).rstrip("/")
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes what is written to scratch paths taken inside the block when it
+    ends.  A result that is needed afterwards goes to a path taken before."""
+    folder = scratch_path(spark, "passing")
+    outer = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        remove_folder(spark, folder)
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
