@@ -25,6 +25,9 @@ from shelfwise.llm.byte_pairs import CUTTING_RULE, SETTLED, TextEncoder, Vocabul
 from shelfwise.llm.texts import batch_of, map_texts
 from shelfwise.session import scratch_path
 
+#: Texts whose words are held at once.
+PORTION = 256
+
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Combinations of lengths, longest first, and how often each is used.
@@ -159,7 +162,8 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int, end_id:
 
         def work(row_ids, texts):
             rows, of = [], []
-            for n, ids in enumerate(encoder.encode([text.decode() for text in texts])):
+            portions = (texts[k : k + PORTION] for k in range(0, len(texts), PORTION))
+            for n, ids in enumerate(ids for some in portions for ids in encoder.encode([text.decode() for text in some])):
                 ids += end
                 for piece, (at, length) in enumerate(cut_pieces(len(ids) // 4, capacity)):
                     of.append(n)
