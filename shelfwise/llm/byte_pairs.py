@@ -12,7 +12,9 @@ import gc
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ SETTLED = "\u0370"
 #: Pieces, and pairs of tokens, that a task remembers before it starts afresh.
 MOST_PIECES = 700_000
 MOST_PAIRS = 1_000_000
+#: Words with more bytes are encoded by themselves.
+LONG_WORD = 1_000
 
 
 class Vocabulary:
@@ -62,7 +66,9 @@ class Vocabulary:
             if text not in self.special:
                 self.bytes_of[i] = bytes(byte_of[c] for c in text)
         self.usable = {text: i for i, text in enumerate(self.bytes_of) if text and whole[i]}
-        self.longest = max(map(len, self.usable))
+        self.states: dict[bytes, int] = {b"": 0}
+        self.texts, self.endings = [b""], [()]
+        self.next_state: dict[int, int] = {}
         for text, i in self.special.items():
             self.bytes_of[i] = text.encode()
         self.pairs: dict[int, bool] = {}
@@ -91,41 +97,73 @@ class Vocabulary:
         """Ids of each distinct word as little-endian 32-bit integers."""
         if len(self.pairs) > MOST_PAIRS:
             self.pairs.clear()
-        usable, pairs, apart = self.usable.get, self.pairs, self.apart
-        found: dict[bytes, bytes] = {}
+        found, short = {}, []
+        for word in words:
+            if len(word) > LONG_WORD:  # alone, since a trie of its bytes would be large
+                found[word] = self.encode_long(word)
+            else:
+                short.append(word)
+        last_token, next_state = self.last_token, self.next_state.get
         # By length, of the prefixes on the way to the current node: the last token and where it begins.
-        path, last, begins = bytearray(), [0], [0]
-        todo = [(child, byte, 1) for byte, child in _trie(words).items() if child is not None]
+        last, begins = [0], [0]
+        todo = [(_trie(short), 0, 0)]
         while todo:
-            node, byte, n = todo.pop()
-            del path[n - 1 :], last[n:], begins[n:]
-            path.append(byte)
-            end = bytes(path[-self.longest :])
-            for start in range(n - len(end), n):
-                token = usable(end[start - n :])
-                if token is None:
-                    continue
-                if start:
-                    pair = last[start] << 20 | token
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        fits = pairs[pair] = apart(last[start], token)
-                    if not fits:
-                        continue
+            node, state, n = todo.pop()
+            if n:
+                del last[n:], begins[n:]
+                token, start = last_token(state, n, last)
                 last.append(token)
                 begins.append(start)
-                break
             for byte, child in node.items():
-                if child is None:
-                    ids, at = [], n
-                    while at:
-                        ids.append(last[at])
-                        at = begins[at]
-                    found[bytes(path)] = array("I", reversed(ids)).tobytes()
+                if byte == _END:
+                    found[child] = _ids(last, begins)
                 else:
-                    todo.append((child, byte, n + 1))
+                    below = next_state(state << 8 | byte)
+                    todo.append((child, self.read(state, byte) if below is None else below, n + 1))
         return found
 
+    @cached_property
+    def beginnings(self) -> set[bytes]:
+        return {text[:n] for text in self.usable for n in range(len(text) + 1)}
+
+    def read(self, state: int, byte: int) -> int:
+        """The state after one more byte.  A state stands for the longest end
+        of what was read that a token begins with; ``endings`` has the length
+        and id of every token that it ends in, the longest first."""
+        text = self.texts[state] + bytes([byte])
+        while text not in self.beginnings:
+            text = text[1:]
+        new = self.states.setdefault(text, len(self.texts))
+        if new == len(self.texts):
+            self.texts.append(text)
+            self.endings.append(tuple((len(text) - n, self.usable[text[n:]]) for n in range(len(text)) if text[n:] in self.usable))
+        self.next_state[state << 8 | byte] = new
+        return new
+
+    def last_token(self, state: int, n: int, last: Sequence[int]) -> tuple[int, int]:
+        """The last token of the first ``n`` bytes and where it begins, given
+        the last tokens of all shorter beginnings."""
+        for length, token in self.endings[state]:
+            if length == n:
+                return token, 0
+            pair = last[n - length] << 20 | token
+            fits = self.pairs.get(pair)
+            if fits is None:
+                fits = self.pairs[pair] = self.apart(last[n - length], token)
+            if fits:
+                return token, n - length
+        raise ValueError("the vocabulary lacks a byte")
+
+    def encode_long(self, word: bytes) -> bytes:
+        last, begins, state = array("I", [0]), array("I", [0]), 0
+        for n, byte in enumerate(word, 1):
+            below = self.next_state.get(state << 8 | byte)
+            state = self.read(state, byte) if below is None else below
+            token, start = self.last_token(state, n, last)
+            last.append(token)
+            begins.append(start)
+        return _ids(last, begins)
+
     def cut(self, piece: str) -> list[bytes]:
         """The words of a piece of text."""
         if max(piece) < SETTLED:
@@ -137,31 +175,49 @@ class Vocabulary:
         cut = [self.cut(piece) for piece in pieces]
         if len(self.words) > MOST_PIECES:
             self.words.clear()
-        self.words.update(self.encode_words({word for words in cut for word in words} - self.words.keys()))
+        with _not_collecting():
+            self.words.update(self.encode_words({word for words in cut for word in words} - self.words.keys()))
         return [b"".join([self.words[word] for word in words]) for words in cut]
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def _ids(last: Sequence[int], begins: Sequence[int]) -> bytes:
+    """The tokens of a word, from the last one back."""
+    ids, at = array("I"), len(last) - 1
+    while at:
+        ids.append(last[at])
+        at = begins[at]
+    ids.reverse()
+    return ids.tobytes()
+
+
 _END = -1
 
 
 def _trie(words: Iterable[bytes]) -> dict:
-    """Nested dictionaries by byte; the key -1 marks the end of a word."""
+    """Nested dictionaries by byte; the key -1 has the word that ends there."""
+    trie: dict = {}
+    for word in words:
+        node = trie
+        for byte in word:
+            below = node.get(byte)
+            if below is None:
+                below = node[byte] = {}
+            node = below
+        node[_END] = word
+    return trie
+
+
+@contextmanager
+def _not_collecting() -> Iterator[None]:
+    """While many new objects stay in use, each search for garbage goes over
+    all of them and finds nothing."""
     collecting = gc.isenabled()
-    gc.disable()  # else each of the many new dictionaries brings on scans of them all
+    gc.disable()
     try:
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word:
-                below = node.get(byte)
-                if below is None:
-                    below = node[byte] = {}
-                node = below
-            node[_END] = None
-        return trie
+        yield
     finally:
         if collecting:
             gc.enable()
