@@ -257,6 +257,7 @@ def _compare(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         has = np.zeros((len(sets), min(COLUMNS, len(times) - start)), np.float32)
         has[row[a:b], column[a:b] - start] = 1
         overlap += has @ has.T
+    overlap = overlap.astype(np.int64)  # products of large sets need whole numbers
     linked = 100 * overlap >= PERCENT * (size[:, None] + size[None, :] - overlap)
     # Each set is tied to the first one that its links lead to.
     group = np.full(len(sets), -1)

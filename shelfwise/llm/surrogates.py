@@ -34,7 +34,8 @@ PATTERNS = {
     "address": r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![.-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
     "access key": r"A(?:KIA|SIA)[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{8,128}",
+    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"(?=\S{8}|\S*[\d!#$%&*?@^])(?:(?<=\")[^\s\"]{5,}+|(?<=')[^\s']{5,}+|(?<![\"'])\S{5,}+)",  # all up to a space or the closing quote
     "phone in pairs": r"(?<!\+)\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,3}(?:[ .-]\d{2}){3,5}(?![\w-])",
     "national phone": r"(?=[(\d])(?<![.+-])(?:"
     r"(?:1[ .-])?(?:\(\d{2,5}\) ?|\d{3}[ .-])\d{3,4}[ .-]?\d{4}"  # (310) 555-0100, 310-555-0100
@@ -88,12 +89,12 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
         ends_word = lambda i: (i > 0) & a_letter(F.get(chars, i - 1)) & ~a_letter(F.get(chars, i + 1))
         name = F.array_join(F.transform(chars, lambda c, i: F.when(ends_word(i), c).otherwise(letter(c, i))), "")
         return (
-            F.when(entity.contains("@"), F.concat(changed(user), longer, F.lit("@"), changed(F.substring_index(host, ".", 1)), F.lit(".example."), top))
+            F.when(entity.rlike(r"^[\w.%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+$"), F.concat(changed(user), longer, F.lit("@"), changed(F.substring_index(host, ".", 1)), F.lit(".example."), top))
             .when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), F.array_join(F.array(*[(number(F.lit(n)) % 254 + 1).cast("string") for n in range(4)]), "."))
             .when(entity.startswith("+"), changed(entity, 2))
             .when(entity.rlike("^A[KS]IA[0-9A-Z]{16}$"), changed(entity, 4))
             .when(entity.rlike(r"^[\d ()./-]+$"), changed(entity, 1))
-            .when(entity.rlike(r"^[\p{L}'’. -]+$"), F.concat(F.substring(name, F.lit(1), F.length(name) - 1), longer, F.substring(name, F.length(name), F.lit(1))))
+            .when(entity.rlike(r"^(\p{Ll}+ )*\p{Lu}[\p{L}'’. -]*$"), F.concat(F.substring(name, F.lit(1), F.length(name) - 1), longer, F.substring(name, F.length(name), F.lit(1))))
             .otherwise(F.concat(changed(entity), longer))
         )
 

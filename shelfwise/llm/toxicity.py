@@ -60,7 +60,7 @@ def train(
     Learns from a sample of at most ``most_rows`` labelled documents, in one
     task.  Without any labels there are no weights, and every score is 0.5.
     """
-    rows = labelled_sample(docs, labels, label_column, most_rows, id_column).select(text_column, "label")
+    rows = labelled_sample(docs.select(id_column, text_column), labels, label_column, most_rows, id_column).select(text_column, "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, texts, known = Features(), [], []
