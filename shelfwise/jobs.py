@@ -15,7 +15,7 @@ from shelfwise.operators import dimensions, quality
 from shelfwise.operators.names import conform_product_names as conform_names
 from shelfwise.operators.purchases import verified_reviews as link_purchases
 from shelfwise.operators.sentiment import review_sentiment as judge_reviews
-from shelfwise.plans import feedback_reports, inventory_reports, sales_reports, supplier_reports
+from shelfwise.plans import customer_reports, feedback_reports, inventory_reports, sales_reports, supplier_reports
 from shelfwise.plans.etl import load_with_quarantine as load_good_rows
 from shelfwise.plans.etl import run_etl as run_etl_plan
 from shelfwise.plans.report_store import refresh_reports
@@ -23,6 +23,7 @@ from shelfwise.plans.warehouse import ReportWarehouse, Staging, build_warehouse,
 from shelfwise.schemas import SALES_COLUMNS
 from shelfwise.session import read_table, scratch_path
 from shelfwise.sources import csv_lines, feedback, landing, sales
+from shelfwise.sources.channels import all_channel_sales as join_channels
 from shelfwise.sources.warehouse_store import write_warehouse as store_warehouse
 
 
@@ -58,6 +59,10 @@ def current_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.current_sales(read_table(spark, tables_dir, "sales_transactions"))
 
 
+def all_channel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return join_channels(current_sales(spark, tables_dir), read_sales_export_csv(spark, tables_dir))
+
+
 def read_sales_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.read_sales_export_csv(read_table(spark, tables_dir, "sales_export_lines"))
 
@@ -255,6 +260,10 @@ def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.customer_repeat_rate(warehouse(spark, tables_dir))
 
 
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_reports.customer_value_scores(warehouse(spark, tables_dir))
+
+
 # Stock reports
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

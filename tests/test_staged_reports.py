@@ -10,16 +10,38 @@ import pytest
 import shelfwise.jobs as jobs
 from shelfwise.operators.names import conform_product_names
 from shelfwise.operators.purchases import VERIFIED_REVIEWS_SQL, verified_reviews
+from shelfwise.plans.customer_reports import CUSTOMER_VALUE_SCORES_SQL
 from shelfwise.plans.supplier_reports import PRODUCT_SUPPLIER_HISTORY_SQL, SUPPLIER_SALES_SUMMARY_SQL, product_supplier_history
+from shelfwise.sources.channels import ALL_CHANNEL_SALES_SQL
 from tests.compare import _norm, assert_same_rows, spark_rows
 
 D = datetime.date
 
+# Plain versions of stock reports, over the staged rows.
+LATEST_STOCK = """
+with products as (select product_name, row_number() over (order by product_name nulls last) as product_id from (select distinct product_name from current_sales)),
+stock as (select l.*, product_id, date_diff('day', date '1970-01-01', snapshot_date) * 86400 as time_id from stock_list l join products using (product_name)),
+latest as (select * from stock where snapshot_date = (select max(snapshot_date) from stock))
+"""
+TOP_WITH_STOCK = LATEST_STOCK + """,
+sold as (select product_name, sum(quantity_sold)::bigint as units, sum(sales_revenue) as revenue from current_sales
+         where product_name is not null and order_date is not null group by product_name)
+select product_name, units * {times}, revenue * {times}, stock_level, reorder_point, case when stock_level <= reorder_point then 'Low Stock' else 'In Stock' end
+from sold left join latest using (product_name) group by product_name, units, revenue, stock_level, reorder_point
+order by 2 desc nulls first, product_name, stock_level nulls last, reorder_point nulls last limit 10
+"""
+STOCK_WITH_RATINGS = LATEST_STOCK + """
+select product_name, stock_level, reorder_point, round(avg(rating), 2), count(f.file_name)
+from latest left join (select * from parsed_feedback where feedback_date is not null) f using (product_name)
+group by product_name, stock_level, reorder_point
+"""
+
 
 @pytest.fixture(scope="module")
 def staged(spark, sf001):
     st = jobs.stage(spark, sf001)
-    return {"current_sales": st.sales.toArrow(), "parsed_feedback": st.feedback.toArrow(), "stock_list": st.stock_list.toArrow()}
+    return {"current_sales": st.sales.toArrow(), "parsed_feedback": st.feedback.toArrow(), "stock_list": st.stock_list.toArrow(),
+            "sales_export": jobs.read_sales_export_csv(spark, sf001).toArrow()}
 
 
 def _expected(tables, sql):
@@ -33,11 +55,18 @@ def _expected(tables, sql):
     ("verified_reviews", VERIFIED_REVIEWS_SQL),
     ("product_supplier_history", PRODUCT_SUPPLIER_HISTORY_SQL),
     ("supplier_sales_summary", SUPPLIER_SALES_SUMMARY_SQL),
+    ("all_channel_sales", ALL_CHANNEL_SALES_SQL),
+    ("customer_value_scores", CUSTOMER_VALUE_SCORES_SQL),
+    ("latest_snapshot", LATEST_STOCK + "select product_id, time_id, stock_level, reorder_point from latest"),
+    ("top_products_with_stock", TOP_WITH_STOCK.format(times="count(*)")),
+    ("top_products_with_stock_corrected", TOP_WITH_STOCK.format(times="1")),
+    ("stock_with_ratings", STOCK_WITH_RATINGS),
 ])
 def test_matches_reference_sql(spark, sf001, staged, name, sql):
     expected = _expected(staged, sql)
-    assert len(expected) > 50
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, sf001)), expected)
+    assert len(expected) >= 10
+    rows = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(spark_rows(rows.drop("inventory_id")), expected)
 
 
 def test_a_review_takes_the_latest_purchase_that_it_can_follow(spark):
