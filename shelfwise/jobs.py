@@ -208,7 +208,7 @@ def run_etl_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_good_rows(stage(spark, tables_dir), scratch_path(spark, "warehouse"))
+    return load_good_rows(_judged_once(spark, tables_dir)[0], scratch_path(spark, "warehouse"))
 
 
 def refresh_reports_from_store(spark: SparkSession, tables_dir: str) -> DataFrame:
