@@ -1,307 +1,248 @@
-"""Scoring texts with a language model of word triples and spelling.
-
-The model judges each word by the two before it, as often as the training
-texts have these pairs and triples.  Where they are rare it leans on the word
-alone: it knows whole words by their frequency and spells the others, byte by
-byte from the bytes before.  All counts are exact.  They are summed where their
-keys are dealt to and sent back to the texts that ask for them, so that no task
-has to hold the model, whatever the size of the corpus.
+"""Scoring texts with a language model kept in a log-frequency Bloom filter.
+
+The model judges each word by the two before it.  How often pairs and triples
+of words occur in the training texts is stored as powers of two: an n-gram that
+occurs ``2**k`` times or more is put into the filter with each of the numbers 1
+to k, so asking with 1, 2, 3 ... until the answer is no tells its frequency.
+N-grams that occur once stay at power 0, like those never seen.  Single words
+keep their exact counts.
+
+The filter has a segment for every range of hashes, and more segments the more
+text there is.  A set of segments of bounded size is broadcast at a time; each
+set is asked about all texts, which costs a reading of the texts per set.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
-
-from shelfwise.llm.texts import LOWER, MOST_REMEMBERED, WordHashes, batch_of, mix, slices
-from shelfwise.session import scratch_path
-
-#: Longest n-gram in bytes.
-ORDER = 5
-#: Weight of the shorter n-grams' estimate, in occurrences.
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
+
+from shelfwise.llm.texts import batch_of, mix, slices
+from shelfwise.llm.word_keys import word_keys
+from shelfwise.session import scratch_path, stored
+
+#: Most bytes of the model that are broadcast at once.
+MOST_SHARED = 160 << 20
+#: Text bytes per segment, text bytes read at once, and words counted before they are passed on.
+SEGMENT_BYTES, TEXT_BYTES, MOST_COUNTED = 16 << 20, 2 << 20, 4_000_000
+#: Bits of the filter per entry; four are set, so that 0.7% of the answers are a wrong yes.
+ENTRY_BITS = 12
+#: Weight of the shorter context's estimate, in occurrences.
 PRIOR = 4.0
-#: Bytes of words that are spelled at once, and of texts that are judged at once.
-WORD_BYTES, TEXT_BYTES = 400_000, 4 << 20
 #: Share of a word's probability that the words before it decide at most.
 MOST_TRUST = 0.8
-#: Stands before the first word of a text.
-TEXT_START = np.uint64(0x1F83D9ABFB41BD6B)
-#: Key of the number of all predicted bytes.
-ALL_BYTES = np.uint64(0x5BE0CD19137E2179)
-
-
-def word_counts(docs: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
-    """``word`` and ``n``, its occurrences in the training texts, for every word
-    of all texts; the empty word counts text ends."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
-        for batch in batches:
-            for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = [*_words(text.as_py()), b""]
-                words.update(found if learn else dict.fromkeys(found, 0))
-                if len(words) > MOST_REMEMBERED:
-                    yield batch_of(["word", "n"], pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()))
-                    words = Counter()
-        yield batch_of(["word", "n"], pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()))
-
-    schema = StructType([StructField("word", BinaryType()), StructField("n", LongType())])
-    texts = docs.select(docs[text_column].cast("string"), F.coalesce(training, F.lit(False)).alias("learn"))
-    return texts.mapInArrow(count, schema).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(LOWER).split()
-
-
-def _word_keys(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def sliced(rows: DataFrame, about: Column, text: Column, most_bytes: int) -> DataFrame:
-    """Texts put together: a row has the number of a ``slice``, its ``bytes``,
-    its ``texts`` and what ``about`` says of each."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-
-        def put(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            nonlocal number
-            for batch in pa.Table.from_batches(held).combine_chunks().to_batches():
-                for about, texts in slices(batch.column(0), batch.column(1), most_bytes):
-                    lists = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), about)
-                    yield batch_of(["slice", "bytes", "about", "texts"], [number], [sum(map(len, texts)) + len(texts)], lists, pa.array([texts], pa.list_(pa.binary())))
-                    number += 1
-
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= most_bytes:
-                yield from put(held)
-                held, size = [], 0
-        if held:
-            yield from put(held)
-
-    narrow = rows.select(about.alias("about"), text.cast("string").cast("binary").alias("text"))
-    kinds = {"slice": LongType(), "bytes": LongType(), "about": ArrayType(narrow.schema["about"].dataType), "texts": ArrayType(BinaryType())}
-    return narrow.mapInArrow(cut, StructType([StructField(name, kind) for name, kind in kinds.items()]))
-
-
-#: Keys of one range with their values, from one slice or from none.
-SHARES = StructType([StructField("range", LongType()), StructField("slice", LongType()), StructField("keys", BinaryType()), StructField("values", BinaryType())])
-
-
-def shares(number: int | None, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Rows of SHARES for sorted keys, which are dealt out by their first ``bits`` bits."""
-    places = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    ends = [*starts[1:].tolist(), len(keys)]
-    cut = lambda array: pa.array([array[a:b].tobytes() for a, b in zip(starts.tolist(), ends)], pa.binary())
-    return batch_of(["range", "slice", "keys", "values"], places[starts], pa.array([number] * len(starts), pa.int64()), cut(keys), cut(values.astype(float)))
-
-
-def summed(rows: DataFrame) -> DataFrame:
-    """For the keys of every slice, the sums of their values over all rows.
-
-    The sums are exact and come in the order of the keys.  A key takes one
-    place for each slice that has it, however often it occurs there.
-    """
-
-    def add(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-        at, _ = pd.factorize(np.concatenate(keys))
-        sums = np.bincount(at, np.frombuffer(b"".join(rows.column("values").to_pylist())))[at]
-        parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
-        answers = pa.table({"slice": rows.column("slice"), "range": rows.column("range"), "sums": pa.array([p.tobytes() for p in parts], pa.binary())})
-        return answers.filter(answers.column("slice").is_valid())
-
-    return rows.groupBy("range").applyInArrow(add, StructType([SHARES["slice"], SHARES["range"], StructField("sums", BinaryType())]))
+#: Stand before the first and after the last word of a text.
+TEXT_START, TEXT_END = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0x5BE0CD19137E2179)
+#: A word's count is told in steps of a sixth of a power of two.
+STEPS = 6
 
-
-def in_order(answers: pa.Table) -> np.ndarray:
-    """The sums of one slice, in the order of its sorted keys."""
-    return np.frombuffer(b"".join(answers.sort_by("range").column("sums").to_pylist()))
-
-
-def range_bits(spark: SparkSession, table: DataFrame, most_bytes: int) -> int:
-    """So many that a range has the keys of ``most_bytes`` of text, and every task a range."""
-    size = table.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    return max(size // most_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")), 1).bit_length()
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys sorted, each once, and the place of every given one among them."""
-    at, found = pd.factorize(keys)
-    order = np.argsort(found)
-    places = np.empty(len(order), np.int64)
-    places[order] = np.arange(len(order))
-    return found[order], places[at]
-
-
-class SpelledWords:
-    """Distinct words with the n-grams that end at each of their bytes.
-
-    A word is predicted from the space before it to the space after it, and
-    the end of a text as a line end.  N-grams are counted over distinct words,
-    since they are there to spell the words that frequencies don't know.
-    """
-
-    def __init__(self, words: list[bytes]):
-        data = np.frombuffer(b"".join([b" " + word + b" " if word else b" \n" for word in words]), np.uint8).astype(np.uint64) + np.uint64(1)
-        size = np.array([len(word) + 2 for word in words])
-        self.words = words
-        self.owner = np.repeat(np.arange(len(words)), size)
-        self.place = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
-        grams = np.zeros((ORDER, len(data)), np.uint64)  # 0 where one would begin before the word
-        rolled, shifted = data.copy(), data
-        for k in range(ORDER):
-            if k:
-                shifted = shifted[:-1] * np.uint64(0x9E3779B97F4A7C15)
-                rolled[k:] += shifted
-            grams[k] = np.where(self.place >= max(k, 1), mix(rolled ^ np.uint64(2 * k + 1) << np.uint64(40)), 0)
-        self.keys, self.at = _distinct(np.append(grams.ravel(), ALL_BYTES))
-
-    def times(self, learn: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the words that are learned from."""
-        weight = learn.astype(float)[self.owner] * (self.place > 0)
-        times = np.bincount(self.at, np.append(np.tile(weight, ORDER), weight.sum()), len(self.keys))
-        return np.where(self.keys > 0, times, 0)
-
-    def judge(self, sums: np.ndarray, distinct: int) -> np.ndarray:
-        """Probability of each word's spelling, if ``distinct`` words were
-        learned from.  Longer n-grams are smoothed with shorter ones."""
-        sums = sums[self.at]
-        found, chance = sums[:-1].reshape(ORDER, -1), np.full(len(self.owner), 1 / 256)
-        seen = np.full(len(self.owner), sums[-1])
-        for k in range(ORDER):
-            if k:  # What precedes a byte is the n-gram that ends before it; every word begins with a space.
-                seen = np.where(self.place >= k, np.roll(found[k - 1], 1), 0)
-                if k == 1:
-                    seen[self.place == 1] = distinct
-            chance = (found[k] + PRIOR * chance) / (seen + PRIOR)
-        told = self.place > 0
-        return 10 ** np.bincount(self.owner[told], np.log10(chance[told]), len(self.words))
-
-
-def _score_keys(keys: np.ndarray) -> np.ndarray:
-    """Where the log probability of a word is kept, beside its count."""
-    return mix(keys ^ np.uint64(0xA0761D6478BD642F))
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class RunningText:
-    """The words of some texts with what comes before each.  ``keys`` are those
-    of single words, pairs and triples, and of the words' own probabilities."""
+    """Keys of the words of some texts (``one``), of each word with the word
+    before it (``two``) and with both before it (``three``), or 0 where a text
+    has none.  A text goes from its start mark to its end mark."""
 
     def __init__(self, texts: list[bytes]):
-        hashes, ends = WordHashes().of(texts)
+        words, ends = word_keys(texts)
         n = np.arange(len(texts))
         first, last = ends[:-1] + 2 * n, ends[1:] + 2 * n + 1
-        words = np.zeros(len(hashes) + 2 * len(texts), bool)
-        words[first] = words[last] = True
-        one = np.empty(len(words), np.uint64)
-        one[~words], one[first], one[last] = hashes, TEXT_START, _word_keys([b""])[0]
-        self.size = last - first
-        self.text = np.repeat(n, self.size + 1)
-        self.place = np.arange(len(one)) - np.repeat(first, self.size + 1)
-        self.told, self.third = np.flatnonzero(self.place > 0), np.flatnonzero(self.place > 1)
-        step = np.uint64(0x9E3779B97F4A7C15)
-        two = mix(one[self.told - 1] * step + one[self.told])
-        three = mix((one[self.third - 2] * step + one[self.third - 1]) * step + one[self.third] + np.uint64(3))
-        self.lengths = np.cumsum([len(one), len(two), len(three)])
-        self.keys, self.at = _distinct(np.concatenate([one, two, three, _score_keys(one[self.told])]))
-
-    def times(self, learn: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the texts that are learned from."""
-        weight = learn.astype(float)[self.text]
-        none = np.zeros(len(self.told))
-        return np.bincount(self.at, np.concatenate([weight, weight[self.told], weight[self.third], none]), len(self.keys))
-
-    def judge(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By text: how many words are known, the sum of log10(count + 0.1), and the log10 probability."""
-        one, two, three, alone = np.split(sums[self.at], self.lengths)
-        pair = np.zeros(len(one))
-        pair[self.told] = two
-        chance = np.zeros(len(one))
-        chance[self.told] = _given(two, one[self.told - 1], 10**alone)
-        chance[self.third] = _given(three, pair[self.third - 1], chance[self.third])
-        by_text = lambda values: np.bincount(self.text[self.told], values, len(self.size))
-        return by_text(one[self.told] > 0), by_text(np.log10(one[self.told] + 0.1)), by_text(np.log10(chance[self.told]))
-
-
-def _given(both: np.ndarray, before: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of a word after others, mixed with that after fewer of them.
-    The longer context counts for more the more often it was seen."""
-    return (MOST_TRUST * both + (PRIOR + (1 - MOST_TRUST) * before) * shorter) / (before + PRIOR)
+        self.size = last - first + 1
+        self.first = first
+        self.one = one = np.empty(len(words) + 2 * len(texts), np.uint64)
+        inside = np.ones(len(one), bool)
+        inside[first] = inside[last] = False
+        one[inside], one[first], one[last] = words, TEXT_START, TEXT_END
+        self.two, self.three = np.zeros_like(one), np.zeros_like(one)
+        both = one[:-1] * _STEP + one[1:]
+        self.two[1:] = mix(both)
+        self.three[2:] = mix(both[:-1] * _STEP + one[2:] + np.uint64(3))
+        self.two[first] = self.three[first] = self.three[first + 1] = 0
+
+
+def _low(keys: np.ndarray, bits: int) -> np.ndarray:
+    """What tells the n-grams of one segment apart: 32 bits after the ``bits`` that name it."""
+    return keys << np.uint64(bits) >> np.uint64(32)
+
+
+def _bits_of(low: np.ndarray, power: int) -> Iterator[np.ndarray]:
+    """Four numbers below 2**32 for every n-gram with one power."""
+    drawn = low + np.uint64(power << 32)
+    for _ in range(2):
+        drawn = mix(drawn * _STEP + np.uint64(1))
+        yield drawn >> np.uint64(32)
+        yield drawn & np.uint64(0xFFFFFFFF)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0]
+
+
+def filled(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bytes of a segment that holds these n-grams' counts."""
+    powers = np.log2(counts).astype(np.int64)
+    size = -(-ENTRY_BITS * int(powers.sum()) // 8) * 8
+    bits = np.zeros(size, bool)
+    for power in range(1, int(powers.max(initial=0)) + 1):
+        for drawn in _bits_of(low[powers >= power].astype(np.uint64), power):
+            bits[drawn * np.uint64(size) >> np.uint64(32)] = True
+    return np.packbits(bits, bitorder="little")
+
+
+_COUNTED = StructType([StructField("segment", LongType()), *[StructField(name, BinaryType()) for name in ("words", "word_counts", "grams", "gram_counts")]])
+_SEGMENT = StructType(
+    [StructField("segment", LongType()), *[StructField(name, BinaryType()) for name in ("words", "counts", "filter")], StructField("tokens", LongType()), StructField("distinct", LongType())]
+)
+
+
+def segments(texts: DataFrame, bits: int) -> DataFrame:
+    """The model in ``2**bits`` segments, from one column of training texts."""
+
+    def dealt(words: list[np.ndarray], grams: list[np.ndarray]) -> pa.RecordBatch:
+        edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        columns = []
+        for keys, low in ((np.concatenate(words), False), (np.concatenate(grams), True)):
+            keys, counts = np.unique(keys, return_counts=True)
+            cuts = np.searchsorted(keys, edges)
+            keys = _low(keys, bits).astype(np.uint32) if low else keys
+            columns += [pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()) for values in (keys, counts)]
+        return batch_of(_COUNTED.names, np.arange(1 << bits), *columns)
 
-
-def judged(
-    spark: SparkSession,
-    table: DataFrame,
-    most_bytes: int,
-    kind: type[SpelledWords] | type[RunningText],
-    judge: Callable[[SpelledWords | RunningText, pa.Array, np.ndarray], list],
-    schema: StructType,
-    known: DataFrame | None = None,
-) -> DataFrame:
-    """What ``judge`` makes of each slice, its ids and the sums of its keys.
-
-    ``table`` is a stored one of ``sliced``, about an ``id`` and whether to
-    ``learn``.  ``known`` has further values, by ``key``.
-    """
-    bits = range_bits(spark, table, most_bytes)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, grams, held = [], [], 0
         for batch in batches:
-            for number, learn, texts in zip(*(batch.column(n) for n in range(3))):
-                some = kind(texts.as_py())
-                yield shares(number.as_py(), some.keys, some.times(np.array(learn.as_py(), bool)), bits)
+            for _, some in slices(batch.column(0), batch.column(0), TEXT_BYTES):
+                text = RunningText(some)
+                words.append(text.one)
+                grams += [text.two[text.two > 0], text.three[text.three > 0]]
+                held += len(text.one)
+                if held >= MOST_COUNTED:
+                    yield dealt(words, grams)
+                    words, grams, held = [], [], 0
+        if held:
+            yield dealt(words, grams)
+
+    def build(rows: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        words, counts = _summed(read("words", np.uint64), read("word_counts", np.int64))
+        grams = filled(*_summed(read("grams", np.uint32), read("gram_counts", np.int64)))
+        real = words != TEXT_START
+        values = [words.tobytes(), counts.tobytes(), grams.tobytes(), int(counts[real].sum()), int(real.sum())]
+        return pa.table([rows.column("segment")[:1], *[pa.array([v]) for v in values]], _SEGMENT.names)
+
+    return texts.mapInArrow(count, _COUNTED).groupBy("segment").applyInArrow(build, _SEGMENT)
+
+
+class SharedSegments:
+    """Consecutive segments of the model, as they are broadcast."""
+
+    def __init__(self, rows: pa.Table, bits: int):
+        rows = rows.sort_by("segment")
+        join = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        counts = join("counts", np.int64)
+        self.bits, self.words = bits, join("words", np.uint64)
+        self.counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        self.filter = join("filter", np.uint8)
+        sizes = np.zeros(1 << bits, np.int64)
+        sizes[rows.column("segment").to_numpy()] = [len(x) for x in rows.column("filter").to_pylist()]
+        self.sizes, self.starts = sizes * 8, (np.cumsum(sizes) - sizes) * 8
+
+    def words_seen(self, keys: np.ndarray) -> np.ndarray:
+        """Exact counts of words; 0 for those of other segments."""
+        at, found = pd.factorize(keys)
+        if not len(self.words):
+            return np.zeros(len(keys), np.int64)
+        places = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
+        return np.where(self.words[places] == found, self.counts[places], 0).astype(np.int64)[at]
+
+    def powers(self, keys: np.ndarray) -> np.ndarray:
+        """Powers of two of the counts of n-grams; 0 for those of other segments."""
+        powers = np.zeros(len(keys), np.uint8)
+        segment = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        alive = np.flatnonzero((keys > 0) & (self.sizes[segment] > 0))
+        low, start, size = _low(keys[alive], self.bits), self.starts[segment[alive]], self.sizes[segment[alive]].astype(np.uint64)
+        for power in range(1, 64):
+            yes = np.arange(len(alive))
+            for drawn in _bits_of(low, power):
+                place = start[yes] + (drawn[yes] * size[yes] >> np.uint64(32)).astype(np.int64)
+                yes = yes[self.filter[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0]
+            if not len(yes):
+                break
+            alive, low, start, size = alive[yes], low[yes], start[yes], size[yes]
+            powers[alive] = power
+        return powers
+
+
+_ANSWERS = {"file": LongType(), "row": LongType(), "n_known": LongType(), "base": DoubleType(), "told": BinaryType()}
+
+
+def _asked(texts: DataFrame, shared, part: int, parts: int) -> DataFrame:
+    """What one set of segments tells about every text: how many of its words
+    it knows, the sum of log10(count + 0.1) over the words that belong to the
+    set, and a byte for each word, pair and triple."""
 
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: SharedSegments = shared.value
         for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            yield shares(None, keys[order], batch.column(1).to_numpy()[order], bits)
-
-    def answer(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = texts.column("ids").combine_chunks().flatten()
-        columns = judge(kind(texts.column("texts")[0].as_py()), ids, in_order(answers))
-        return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], schema.names)
+            done = 0
+            for ids, some in slices(batch.column("id"), batch.column("text"), TEXT_BYTES):
+                text = RunningText(some)
+                seen = model.words_seen(text.one)
+                own = (text.one >> np.uint64(64 - model.bits)).astype(np.int64) * parts >> model.bits == part
+                own[text.first] = False
+                told = np.stack([np.minimum(np.rint(STEPS * np.log2(seen + 1)), 255).astype(np.uint8), model.powers(text.two), model.powers(text.three)], axis=1)
+                cuts = text.first.tolist() + [len(told)]
+                by_text = lambda values: np.add.reduceat(values, text.first)
+                columns = [by_text((own & (seen > 0)).astype(np.int64)), by_text(np.where(own, np.log10(seen + 0.1), 0))]
+                places = [batch.column(name).slice(done, len(some)) for name in ("file", "row")]
+                yield batch_of(["id", *_ANSWERS], ids, *places, *columns, pa.array([told[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+                done += len(some)
+
+    return texts.mapInArrow(ask, StructType([texts.schema["id"], *[StructField(name, kind) for name, kind in _ANSWERS.items()]]))
 
-    rows = table.select("slice", "about.learn", "texts").mapInArrow(ask, SHARES)
-    if known is not None:
-        rows = rows.unionByName(known.select("key", "value").mapInArrow(tell, SHARES))
-    own = table.select("slice", F.col("about.id").alias("ids"), "texts").groupBy("slice")
-    return own.cogroup(summed(rows).groupBy("slice")).applyInArrow(answer, schema)
 
+def _given(both: np.ndarray, before: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of a word after others, mixed with that after fewer of them.
+    The longer context counts for more the more often it was seen."""
+    return (MOST_TRUST * np.minimum(both, before) + (PRIOR + (1 - MOST_TRUST) * before) * shorter) / (before + PRIOR)
 
-def word_scores(spark: SparkSession, counts: DataFrame, total: int, distinct: int) -> DataFrame:
-    """``key`` of each word's probability and its log10 as ``value``.
 
-    A word's frequency is smoothed with its spelling, to which as many
-    occurrences are given as there are distinct words.
-    """
-    path = scratch_path(spark, "words")
-    sliced(counts, F.struct(F.col("n").alias("id"), (F.col("n") > 0).alias("learn")), F.col("word"), WORD_BYTES).write.parquet(path)
+def _judged(told: np.ndarray, first: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    """log10 probability of each text, from the three bytes of every word."""
+    one = 2 ** (told[:, 0] / STEPS) - 1
+    two, three = (np.where(told[:, k] > 0, 2.0 ** told[:, k], 0) for k in (1, 2))
+    chance = (one + 0.1) / (tokens + 0.1 * (distinct + 1))
+    chance[1:] = _given(two[1:], one[:-1], chance[1:])
+    chance[2:] = np.where(two[1:-1] > 0, _given(three[2:], two[1:-1], chance[2:]), chance[2:])
+    chance[first] = 1
+    return np.add.reduceat(np.log10(chance), first)
 
-    def judge(some: SpelledWords, n: pa.Array, sums: np.ndarray) -> list:
-        chance = (n.to_numpy() + (distinct + 1) * some.judge(sums, distinct)) / (total + distinct + 1)
-        return [_score_keys(_word_keys(some.words)).view(np.int64), np.log10(np.maximum(chance, 1e-300))]
 
-    schema = StructType([StructField("key", LongType()), StructField("value", DoubleType())])
-    return judged(spark, spark.read.parquet(path), WORD_BYTES, SpelledWords, judge, schema)
+def _placed(spark: SparkSession, docs: DataFrame, columns: list[Column]) -> DataFrame:
+    """The columns with each row's place in its file, which stays the same
+    however often the rows are read."""
+    place = [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return docs.select(*columns, *place)
+    except AnalysisException:  # they don't come from Parquet files
+        return stored(docs.select(*columns), scratch_path(spark, "texts")).select("*", *place)
 
 
-def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score(
+    spark: SparkSession, docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", most_shared: int = MOST_SHARED
+) -> DataFrame:
     """Probability of every whole text under the model, beside that of a plain
     word-frequency model.
 
@@ -309,20 +250,43 @@ def score(spark: SparkSession, docs: DataFrame, training: Column, id_column: str
     ``n_tokens`` (words and the end of the text), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` and ``score``, both log10.
     Each word is judged by the two before it.  A null text is an empty one,
-    which has its end alone; repeated rows get a row each.
+    which has its end alone; repeated rows get a row each.  At most
+    ``most_shared`` bytes of the model, or one segment, are broadcast at once.
     """
-    counts_path, texts_path = scratch_path(spark, "word-counts"), scratch_path(spark, "texts")
-    word_counts(docs, training, text_column).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    about = F.struct(F.col(id_column).alias("id"), F.coalesce(training, F.lit(False)).alias("learn"))
-    sliced(docs, about, F.col(text_column), TEXT_BYTES).write.parquet(texts_path)
-    floor = float(np.log10(total + 0.1 * (distinct + 1)))
-
-    def judge(some: RunningText, ids: pa.Array, sums: np.ndarray) -> list:
-        known, base, found = some.judge(sums)
-        return [ids, some.size, known.astype(np.int64), np.full(len(ids), total), base - some.size * floor, found]
+    texts = _placed(spark, docs, [F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("learn")])
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    bits = max(size // SEGMENT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")), 1).bit_length()
+    model = stored(segments(texts.where("learn").select("text"), bits), scratch_path(spark, "language-model"))
+    bytes_held = F.octet_length("words") * 1.5 + F.octet_length("filter")
+    tokens, distinct, held = model.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "distinct", bytes_held)]).first()
+    parts = min(int(held // most_shared) + 1, 1 << bits)
+
+    def finish(rows: pa.Table) -> pa.Table:
+        """Adds up what the sets of segments told, if there are several."""
+        rows = rows.sort_by([("file", "ascending"), ("row", "ascending")])
+        told, known, base = 0, 0, 0
+        for part in range(parts):  # every set has a row for every text
+            own = rows.take(np.arange(part, len(rows), parts))
+            told = told + np.frombuffer(b"".join(own.column("told").to_pylist()), np.uint8).reshape(-1, 3)
+            known, base = known + own.column("n_known").to_numpy(), base + own.column("base").to_numpy()
+        size = np.array([len(x) // 3 for x in own.column("told").to_pylist()])
+        found = _judged(told, np.cumsum(size) - size, tokens, distinct)
+        floor = np.log10(tokens + 0.1 * (distinct + 1))
+        return pa.table([own.column("id"), *map(pa.array, (size - 1, known, np.full(len(size), tokens), base - (size - 1) * floor, found))], schema.names)
 
     kinds = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
     schema = StructType([StructField(id_column, docs.schema[id_column].dataType), *[StructField(name, kind) for name, kind in kinds.items()]])
-    return judged(spark, spark.read.parquet(texts_path), TEXT_BYTES, RunningText, judge, schema, word_scores(spark, counts, total, distinct))
+    answers = []
+    for part in range(parts):
+        chosen = model.where((F.col("segment") * parts).bitwiseAND(-(1 << bits)) == part << bits)
+        shared = spark.sparkContext.broadcast(SharedSegments(chosen.select("segment", "words", "counts", "filter").toArrow(), bits))
+        told = _asked(texts.drop("learn"), shared, part, parts)
+        if parts == 1:
+            return told.mapInArrow(lambda batches: (out for batch in batches if len(batch) for out in finish(pa.Table.from_batches([batch])).to_batches()), schema)
+        answers.append(stored(told, scratch_path(spark, "answers")))
+        shared.unpersist(blocking=True)
+    together = answers[0]
+    for more in answers[1:]:
+        together = together.unionAll(more)
+    group = F.pmod(F.xxhash64("file", "row"), F.lit(max(size * parts // SEGMENT_BYTES, 1)))
+    return together.groupBy(group.alias("group")).applyInArrow(finish, schema)

@@ -160,19 +160,6 @@ def test_language_model_knows_the_order_of_words(spark):
     assert len(scores) == 23 and scores[20] > scores[21] + 3 and scores[20] > scores[22] + 1 and scores[21] != scores[22]
 
 
-def test_language_model_counts_exactly_whatever_the_number_of_keys(spark):
-    """Each slice gets the true sum of every key, also of keys that nobody learned."""
-    import pyarrow as pa
-
-    slices = [np.unique(np.random.default_rng(n).integers(0, 2**64, 200_000, np.uint64) >> np.uint64(46) << np.uint64(46)) for n in range(3)]
-    batches = [language_model.shares(n, keys, np.full(len(keys), n), 6) for n, keys in enumerate(slices)]
-    rows = spark.createDataFrame(pa.Table.from_batches(batches).to_pandas(), language_model.SHARES)
-    answers = language_model.summed(rows).toArrow()
-    for n, keys in enumerate(slices):
-        found = language_model.in_order(answers.filter(pa.compute.equal(answers.column("slice"), n)))
-        assert (found == np.isin(keys, slices[1]) + 2 * np.isin(keys, slices[2])).all()
-
-
 def test_languages_from_text_and_surroundings(spark):
     english, german = "the boat and the river are old and grey today", "der alte Fluss und das graue Boot sind heute da"
     rows = [(n, (english, german)[n % 2], ("en", "de")[n % 2], f"host{n % 2}", None, None) for n in range(40)]
