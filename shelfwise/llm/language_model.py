@@ -31,7 +31,7 @@ from shelfwise.session import scratch_path, stored
 #: Most bytes of the model that are broadcast at once.
 MOST_SHARED = 160 << 20
 #: Text bytes per segment, text bytes read at once, and words counted before they are passed on.
-SEGMENT_BYTES, TEXT_BYTES, MOST_COUNTED = 16 << 20, 2 << 20, 4_000_000
+SEGMENT_BYTES, TEXT_BYTES, MOST_COUNTED = 16 << 20, 2 << 20, 2_000_000
 #: Bits of the filter per entry; four are set, so that 0.7% of the answers are a wrong yes.
 ENTRY_BITS = 12
 #: Weight of the shorter context's estimate, in occurrences.
@@ -117,7 +117,7 @@ def segments(texts: DataFrame, bits: int) -> DataFrame:
             keys, counts = np.unique(keys, return_counts=True)
             cuts = np.searchsorted(keys, edges)
             keys = _low(keys, bits).astype(np.uint32) if low else keys
-            columns += [pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()) for values in (keys, counts)]
+            columns += [pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()) for values in (keys, counts.astype(np.uint32))]
         return batch_of(_COUNTED.names, np.arange(1 << bits), *columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +136,8 @@ def segments(texts: DataFrame, bits: int) -> DataFrame:
 
     def build(rows: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-        words, counts = _summed(read("words", np.uint64), read("word_counts", np.int64))
-        grams = filled(*_summed(read("grams", np.uint32), read("gram_counts", np.int64)))
+        words, counts = _summed(read("words", np.uint64), read("word_counts", np.uint32).astype(np.int64))
+        grams = filled(*_summed(read("grams", np.uint32), read("gram_counts", np.uint32).astype(np.int64)))
         real = words != TEXT_START
         values = [words.tobytes(), counts.tobytes(), grams.tobytes(), int(counts[real].sum()), int(real.sum())]
         return pa.table([rows.column("segment")[:1], *[pa.array([v]) for v in values]], _SEGMENT.names)
