@@ -31,7 +31,7 @@ from shelfwise.session import scratch_path, stored
 #: Most bytes of the model that are broadcast at once.
 MOST_SHARED = 160 << 20
 #: Text bytes per segment, text bytes read at once, and words counted before they are passed on.
-SEGMENT_BYTES, TEXT_BYTES, MOST_COUNTED = 16 << 20, 2 << 20, 2_000_000
+SEGMENT_BYTES, TEXT_BYTES, MOST_COUNTED = 8 << 20, 1 << 20, 1_500_000
 #: Bits of the filter per entry; four are set, so that 0.7% of the answers are a wrong yes.
 ENTRY_BITS = 12
 #: Weight of the shorter context's estimate, in occurrences.
@@ -82,16 +82,22 @@ def _bits_of(low: np.ndarray, power: int) -> Iterator[np.ndarray]:
         yield drawn & np.uint64(0xFFFFFFFF)
 
 
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, in order, with the sum of its counts."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0]
+    starts = _starts(keys)
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else np.empty(0, np.int64)
 
 
 def filled(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bytes of a segment that holds these n-grams' counts."""
+    low, counts = low[counts > 1], counts[counts > 1]
     powers = np.log2(counts).astype(np.int64)
     size = -(-ENTRY_BITS * int(powers.sum()) // 8) * 8
     bits = np.zeros(size, bool)
@@ -101,6 +107,13 @@ def filled(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
+def _in_turn(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, of which one at a time is copied."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 _COUNTED = StructType([StructField("segment", LongType()), *[StructField(name, BinaryType()) for name in ("words", "word_counts", "grams", "gram_counts")]])
 _SEGMENT = StructType(
     [StructField("segment", LongType()), *[StructField(name, BinaryType()) for name in ("words", "counts", "filter")], StructField("tokens", LongType()), StructField("distinct", LongType())]
@@ -113,16 +126,20 @@ def segments(texts: DataFrame, bits: int) -> DataFrame:
     def dealt(words: list[np.ndarray], grams: list[np.ndarray]) -> pa.RecordBatch:
         edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         columns = []
-        for keys, low in ((np.concatenate(words), False), (np.concatenate(grams), True)):
-            keys, counts = np.unique(keys, return_counts=True)
+        for parts in (words, grams):
+            keys = np.concatenate(parts)
+            parts.clear()  # there may be little memory
+            keys.sort()
+            starts = _starts(keys)
+            counts, keys = np.diff(starts, append=len(keys)).astype(np.uint32), keys[starts]
             cuts = np.searchsorted(keys, edges)
-            keys = _low(keys, bits).astype(np.uint32) if low else keys
-            columns += [pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()) for values in (keys, counts.astype(np.uint32))]
+            keys = _low(keys, bits).astype(np.uint32) if parts is grams else keys
+            columns += [pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()) for values in (keys, counts)]
         return batch_of(_COUNTED.names, np.arange(1 << bits), *columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams, held = [], [], 0
-        for batch in batches:
+        for batch in _in_turn(batches):
             for _, some in slices(batch.column(0), batch.column(0), TEXT_BYTES):
                 text = RunningText(some)
                 words.append(text.one)
@@ -130,14 +147,14 @@ def segments(texts: DataFrame, bits: int) -> DataFrame:
                 held += len(text.one)
                 if held >= MOST_COUNTED:
                     yield dealt(words, grams)
-                    words, grams, held = [], [], 0
+                    held = 0
         if held:
             yield dealt(words, grams)
 
     def build(rows: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-        words, counts = _summed(read("words", np.uint64), read("word_counts", np.uint32).astype(np.int64))
-        grams = filled(*_summed(read("grams", np.uint32), read("gram_counts", np.uint32).astype(np.int64)))
+        words, counts = _summed(read("words", np.uint64), read("word_counts", np.uint32))
+        grams = filled(*_summed(read("grams", np.uint32), read("gram_counts", np.uint32)))
         real = words != TEXT_START
         values = [words.tobytes(), counts.tobytes(), grams.tobytes(), int(counts[real].sum()), int(real.sum())]
         return pa.table([rows.column("segment")[:1], *[pa.array([v]) for v in values]], _SEGMENT.names)
@@ -195,7 +212,7 @@ def _asked(texts: DataFrame, shared, part: int, parts: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: SharedSegments = shared.value
-        for batch in batches:
+        for batch in _in_turn(batches):
             done = 0
             for ids, some in slices(batch.column("id"), batch.column("text"), TEXT_BYTES):
                 text = RunningText(some)
