@@ -14,7 +14,7 @@ set is asked about all texts, which costs a reading of the texts per set.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -205,10 +205,11 @@ class SharedSegments:
 _ANSWERS = {"file": LongType(), "row": LongType(), "n_known": LongType(), "base": DoubleType(), "told": BinaryType()}
 
 
-def _asked(texts: DataFrame, shared, part: int, parts: int) -> DataFrame:
+def _asked(texts: DataFrame, shared, part: int, parts: int) -> tuple[Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], StructType]:
     """What one set of segments tells about every text: how many of its words
     it knows, the sum of log10(count + 0.1) over the words that belong to the
-    set, and a byte for each word, pair and triple."""
+    set, and a byte for each word, pair and triple.  Returned are the function
+    that asks and the schema of its answers."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: SharedSegments = shared.value
@@ -227,7 +228,7 @@ def _asked(texts: DataFrame, shared, part: int, parts: int) -> DataFrame:
                 yield batch_of(["id", *_ANSWERS], ids, *places, *columns, pa.array([told[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
                 done += len(some)
 
-    return texts.mapInArrow(ask, StructType([texts.schema["id"], *[StructField(name, kind) for name, kind in _ANSWERS.items()]]))
+    return ask, StructType([texts.schema["id"], *[StructField(name, kind) for name, kind in _ANSWERS.items()]])
 
 
 def _given(both: np.ndarray, before: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -297,10 +298,10 @@ def score(
     for part in range(parts):
         chosen = model.where((F.col("segment") * parts).bitwiseAND(-(1 << bits)) == part << bits)
         shared = spark.sparkContext.broadcast(SharedSegments(chosen.select("segment", "words", "counts", "filter").toArrow(), bits))
-        told = _asked(texts.drop("learn"), shared, part, parts)
+        ask, answer = _asked(texts, shared, part, parts)
         if parts == 1:
-            return told.mapInArrow(lambda batches: (out for batch in batches if len(batch) for out in finish(pa.Table.from_batches([batch])).to_batches()), schema)
-        answers.append(stored(told, scratch_path(spark, "answers")))
+            return texts.drop("learn").mapInArrow(lambda batches: (out for told in ask(batches) for out in finish(pa.Table.from_batches([told])).to_batches()), schema)
+        answers.append(stored(texts.drop("learn").mapInArrow(ask, answer), scratch_path(spark, "answers")))
         shared.unpersist(blocking=True)
     together = answers[0]
     for more in answers[1:]:
