@@ -1,6 +1,5 @@
 """The corpus operators against plain versions, on made-up texts with odd rows."""
 
-import hashlib
 import math
 import os
 import re
