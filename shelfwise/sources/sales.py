@@ -16,8 +16,8 @@ def extract_sales(source: DataFrame) -> DataFrame:
     return source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SALES.fields])
 
 
-def current_sales(source: DataFrame) -> DataFrame:
-    """The current version of each order: the sales staging of every load.
+def current_versions(source: DataFrame) -> DataFrame:
+    """The current version of each order, with the time it was written.
 
     Orders are compared exactly (no trimming or case folding) and a NULL
     order id is left out.  The current version has the greatest
@@ -27,12 +27,12 @@ def current_sales(source: DataFrame) -> DataFrame:
     NULL lowest, so no window sort over the whole table is needed.
     """
     latest = F.max(F.struct(*[F.col(c) for c in _TIE_BREAK])).alias("v")
-    return (
-        source.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(latest)
-        .select("order_id", *[F.col(f"v.{c}").alias(c) for c in SALES_COLUMNS[1:]])
-    )
+    return source.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest).select("order_id", "v.*")
+
+
+def current_sales(source: DataFrame) -> DataFrame:
+    """The current version of each order: the sales staging of every load."""
+    return current_versions(source).select(*SALES_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
