@@ -15,7 +15,7 @@ from shelfwise.operators import dimensions, quality
 from shelfwise.operators.names import conform_product_names as conform_names
 from shelfwise.operators.purchases import verified_reviews as link_purchases
 from shelfwise.operators.sentiment import review_sentiment as judge_reviews
-from shelfwise.plans import customer_reports, feedback_reports, inventory_reports, sales_reports, supplier_reports
+from shelfwise.plans import cross_selling, customer_reports, demand_forecast, feedback_reports, inventory_reports, sales_reports, supplier_reports
 from shelfwise.plans.etl import load_with_quarantine as load_good_rows
 from shelfwise.plans.etl import run_etl as run_etl_plan
 from shelfwise.plans.report_store import refresh_reports
@@ -264,6 +264,14 @@ def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_reports.customer_value_scores(warehouse(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_selling.bought_together(warehouse(spark, tables_dir))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand_forecast.forecast_product_demand(read_table(spark, tables_dir, "sales_transactions"))
+
+
 # Stock reports
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 import shelfwise.jobs as jobs
 from shelfwise.operators.names import conform_product_names
 from shelfwise.operators.purchases import VERIFIED_REVIEWS_SQL, verified_reviews
+from shelfwise.plans import cross_selling
+from shelfwise.plans.cross_selling import BOUGHT_TOGETHER_SQL
 from shelfwise.plans.customer_reports import CUSTOMER_VALUE_SCORES_SQL
 from shelfwise.plans.supplier_reports import PRODUCT_SUPPLIER_HISTORY_SQL, SUPPLIER_SALES_SUMMARY_SQL, product_supplier_history
 from shelfwise.sources.channels import ALL_CHANNEL_SALES_SQL
@@ -57,6 +59,7 @@ def _expected(tables, sql):
     ("supplier_sales_summary", SUPPLIER_SALES_SUMMARY_SQL),
     ("all_channel_sales", ALL_CHANNEL_SALES_SQL),
     ("customer_value_scores", CUSTOMER_VALUE_SCORES_SQL),
+    ("bought_together", BOUGHT_TOGETHER_SQL),
     ("latest_snapshot", LATEST_STOCK + "select product_id, time_id, stock_level, reorder_point from latest"),
     ("top_products_with_stock", TOP_WITH_STOCK.format(times="count(*)")),
     ("top_products_with_stock_corrected", TOP_WITH_STOCK.format(times="1")),
@@ -69,6 +72,12 @@ def test_matches_reference_sql(spark, sf001, staged, name, sql):
     assert_same_rows(spark_rows(rows.drop("inventory_id")), expected)
 
 
+def test_products_of_large_customers_are_paired_in_blocks(spark, sf0001, monkeypatch):
+    whole = spark_rows(jobs.bought_together(spark, sf0001))
+    monkeypatch.setattr(cross_selling, "BLOCK", 3)
+    assert whole and Counter(spark_rows(jobs.bought_together(spark, sf0001))) == Counter(whole)
+
+
 def test_a_review_takes_the_latest_purchase_that_it_can_follow(spark):
     # Made-up orders and reviews.
     sales = spark.createDataFrame(
