@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StringType, StructField, StructType
 
-from shelfwise.llm.texts import LOWER, batch_of, map_texts
+from shelfwise.llm.texts import LOWER, added_up, batch_of, map_texts
 
 #: Hashed byte triples that a language is known by.
 TRIPLES = 1 << 15
@@ -64,12 +64,8 @@ def learn_texts(items: DataFrame, languages: list[str]) -> np.ndarray:
                     sums[declared] += np.bincount(_triples(text.as_py().encode()), minlength=TRIPLES)
         yield batch_of(["declared", "sums"], pa.array(list(sums), pa.string()), pa.array([s.tobytes() for s in sums.values()], pa.binary()))
 
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(s) for s in rows.column("sums").to_pylist())
-        return pa.table({"declared": rows.column("declared")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
-
     schema = StructType([StructField("declared", StringType()), StructField("sums", BinaryType())])
-    rows = items.select("text", "declared").mapInArrow(count, schema).groupBy("declared").applyInArrow(add, schema).collect()
+    rows = added_up(items.select("text", "declared").mapInArrow(count, schema), "declared").collect()
     found = {r["declared"]: np.frombuffer(r["sums"]) for r in rows}
     table = np.array([found.get(language, np.zeros(TRIPLES)) for language in languages]).reshape(-1, TRIPLES) + 0.5
     return np.log(table / table.sum(1, keepdims=True)).astype(np.float32)

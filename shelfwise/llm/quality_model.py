@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField, StructType
 
-from shelfwise.llm.texts import MOST_REMEMBERED, batch_of, labelled_sample, map_texts
+from shelfwise.llm.texts import MOST_REMEMBERED, added_up, batch_of, labelled_sample, map_texts
 
 #: Hashed vocabularies of the three kinds of unit, one after the other.
 LETTERS, SIGNS, SHAPES = 1 << 14, 1 << 10, 5
@@ -55,7 +55,7 @@ def unit_vectors(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """The vector table, learned from every text of the corpus.
 
     Tasks add up their own texts; the sums, whose size doesn't depend on the
-    corpus, are added by block of the table.
+    corpus, are added by block of the table, in steps.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +74,8 @@ def unit_vectors(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         blocks = range(0, UNITS, BLOCK)
         yield batch_of(["block", "sums"], pa.array(blocks, pa.int32()), pa.array([table[b : b + BLOCK].tobytes() for b in blocks], pa.binary()))
 
-    def add(blocks: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(b) for b in blocks.column("sums").to_pylist())
-        return pa.table({"block": blocks.column("block")[:1].cast(pa.int32()), "sums": pa.array([sums.tobytes()], pa.binary())})
-
     schema = StructType([StructField("block", IntegerType()), StructField("sums", BinaryType())])
-    rows = docs.select(docs[text_column]).mapInArrow(learn, schema).groupBy("block").applyInArrow(add, schema).collect()
+    rows = added_up(docs.select(docs[text_column]).mapInArrow(learn, schema), "block").collect()
     if not rows:
         return np.zeros((UNITS, DIMENSIONS))
     table = np.frombuffer(b"".join(r["sums"] for r in sorted(rows, key=lambda r: r["block"]))).reshape(UNITS, DIMENSIONS)

@@ -95,6 +95,33 @@ class WordHashes(dict):
         return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.array(ends)
 
 
+#: Sums of tasks that are added up in one group.
+ADDED_TOGETHER = 128
+
+
+def added_up(sums: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, whose ``sums`` (the bytes of doubles) add up
+    those of all tasks.
+
+    Every task may send a row for each key, so they are added in steps: first
+    those of neighbouring tasks, then their totals, and at last what is left.
+    A group then stays small with any number of tasks.
+    """
+    schema, part = sums.schema, F.floor(F.col("part") / ADDED_TOGETHER).cast("int").alias("part")
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = 0
+        for values in rows.column("sums"):
+            total = total + np.frombuffer(values.as_buffer())
+        return rows.slice(0, 1).set_column(rows.schema.get_field_index("sums"), "sums", pa.array([total.tobytes()], pa.binary()))
+
+    sums = sums.withColumn("part", F.spark_partition_id())
+    for _ in range(2):
+        sums = sums.select(*schema.names, part)
+        sums = sums.groupBy(key, "part").applyInArrow(add, sums.schema)
+    return sums.drop("part").groupBy(key).applyInArrow(add, schema)
+
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
