@@ -26,7 +26,7 @@ def bought_together(wh: Warehouse, n: int = 5) -> DataFrame:
     cut into blocks, and the pairs of blocks are shared out among all tasks.
     """
     bought = wh.fact_sales.where("quantity_sold > 0 and customer_id is not null").select("customer_id", "product_id")
-    baskets = bought.groupBy("customer_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
     common = _pairs(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_buyers"))
 
     products = wh.with_names(bought.distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")))
