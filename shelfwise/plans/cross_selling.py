@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.keys import assign_surrogate_keys
 from shelfwise.plans.warehouse import Warehouse
+from shelfwise.session import scratch_path, stored
 
 #: Products of one customer that are paired with each other in one go.
 BLOCK = 256
+#: About as many pairs are counted by one task.
+TASK_PAIRS = 2_000_000
 
 
 def bought_together(wh: Warehouse, n: int = 5) -> DataFrame:
@@ -22,38 +26,46 @@ def bought_together(wh: Warehouse, n: int = 5) -> DataFrame:
 
     Each customer is reduced to a set of products, so repeated purchases cost
     nothing.  Pairs are counted where they arise, and only counts are shuffled.
-    The products of customers who bought more than ``BLOCK`` different ones are
-    cut into blocks, and the pairs of blocks are shared out among all tasks.
+    Until the best are found, a product is one number: its place in the order
+    of names, and in the lower 32 bits its buyers.  So pairs need no join.
     """
-    bought = wh.fact_sales.where("quantity_sold > 0 and customer_id is not null").select("customer_id", "product_id")
-    baskets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    common = _pairs(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_buyers"))
+    bought = wh.fact_sales.where("quantity_sold > 0 and customer_id is not null").select("customer_id", "product_id").distinct()
+    bought = stored(bought, scratch_path(bought.sparkSession, "bought"))
+    buyers = wh.with_names(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")))
+    products = assign_surrogate_keys(buyers, "place", ["product_name"]).select(
+        "product_id", "product_name", F.shiftleft("place", 32).bitwiseOR(F.col("buyers")).alias("product"))
+    baskets = bought.join(products, "product_id").groupBy("customer_id").agg(F.sort_array(F.collect_list("product")).alias("products"))
+    common = _pairs(stored(baskets, scratch_path(bought.sparkSession, "baskets"))).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_buyers"))
 
-    products = wh.with_names(bought.distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")))
-    one = products.select(F.col("product_id").alias("one"), "product_name", F.col("buyers").alias("one_buyers"))
-    other = products.select(F.col("product_id").alias("other"), F.col("product_name").alias("other_product_name"), F.col("buyers").alias("other_buyers"))
     both_ways = common.select(F.inline(F.array(F.struct(F.col("a").alias("one"), F.col("b").alias("other")), F.struct(F.col("b").alias("one"), F.col("a").alias("other")))), "common_buyers")
-    overlap = F.col("common_buyers") / (F.col("one_buyers") + F.col("other_buyers") - F.col("common_buyers"))
-    best = Window.partitionBy("product_name").orderBy(F.desc("overlap"), F.desc("common_buyers"), "other_product_name")
+    one_buyers, other_buyers = (F.col(c).bitwiseAND(F.lit((1 << 32) - 1)) for c in ("one", "other"))
+    overlap = F.col("common_buyers") / (one_buyers + other_buyers - F.col("common_buyers"))
+    best = Window.partitionBy("one").orderBy(F.desc("overlap"), F.desc("common_buyers"), "other")
     return (
-        both_ways.join(one, "one").join(other, "other").withColumn("overlap", overlap)
-        .withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+        both_ways.withColumn("overlap", overlap).withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+        .join(products.select(F.col("product").alias("one"), "product_name"), "one")
+        .join(products.select(F.col("product").alias("other"), F.col("product_name").alias("other_product_name")), "other")
         .select("product_name", "position", "other_product_name", "common_buyers", "overlap")
     )
 
 
 def _pairs(baskets: DataFrame) -> DataFrame:
-    """Every two products ``a`` < ``b`` of each basket, whose products are in order."""
+    """Every two products ``a`` < ``b`` of each basket, whose products are in order.
+
+    Baskets are cut into blocks of ``BLOCK`` products.  The pairs of blocks are
+    dealt out to as many tasks as the number of pairs asks for, so that a task
+    holds no more counts when there are more customers.
+    """
     products, size = F.col("products"), F.size("products")
-    small = baskets.where((size > 1) & (size <= BLOCK)).select(products.alias("left"), products.alias("right"))
+    total = baskets.agg(F.sum(size.cast("long") * (size - 1) / 2)).first()[0] or 0
     blocks = F.transform(F.sequence(F.lit(0), F.floor((size - 1) / BLOCK).cast("int")), lambda i: F.slice(products, i * BLOCK + 1, BLOCK))
-    large = (
-        baskets.where(size > BLOCK).select(blocks.alias("blocks"))
+    return (
+        baskets.where(size > 1).select(blocks.alias("blocks"))
         .select("blocks", F.posexplode("blocks").alias("i", "left"))
         .select("left", F.explode(F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("right"))
-        .repartition(F.xxhash64("left", "right"))
+        .repartition(1 + int(total / TASK_PAIRS))
+        .select("right", F.explode("left").alias("a")).select("a", F.explode("right").alias("b")).where("a < b")
     )
-    return small.unionByName(large).select("right", F.explode("left").alias("a")).select("a", F.explode("right").alias("b")).where("a < b")
 
 
 # Reference SQL (DuckDB) over current sales.

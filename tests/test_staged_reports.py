@@ -6,6 +6,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import shelfwise.jobs as jobs
 from shelfwise.operators.names import conform_product_names
@@ -78,6 +79,16 @@ def test_products_of_large_customers_are_paired_in_blocks(spark, sf0001, monkeyp
     assert whole and Counter(spark_rows(jobs.bought_together(spark, sf0001))) == Counter(whole)
 
 
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    # Made-up baskets: one customer bought nearly everything.
+    baskets = spark.createDataFrame([(list(range(60)),), ([1, 2],), ([7],)], "products array<bigint>").coalesce(1)
+    monkeypatch.setattr(cross_selling, "BLOCK", 4)
+    monkeypatch.setattr(cross_selling, "TASK_PAIRS", 200, raising=False)
+    pairs = cross_selling._pairs(baskets).withColumn("task", F.spark_partition_id())
+    assert pairs.count() == 60 * 59 // 2 + 1
+    assert max(r["count"] for r in pairs.groupBy("task").count().collect()) < 400
+
+
 def test_a_review_takes_the_latest_purchase_that_it_can_follow(spark):
     # Made-up orders and reviews.
     sales = spark.createDataFrame(
