@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.sources.feedback import PARSED_COLUMNS, feedback_rejects, parse_feedback
 
 FEED_SCHEMA = "file_name string, line_no int, received_at timestamp, feedback_json string"
+#: Delivered files that are taken together.
+BATCH_BYTES = 128 << 20
 
 
 def _batch_writer(staging_path: str, quarantine_path: str):
@@ -38,13 +40,18 @@ def _batch_writer(staging_path: str, quarantine_path: str):
 
 
 def start_feedback_stream(spark: SparkSession, source_path: str, staging_path: str, quarantine_path: str,
-                          checkpoint_path: str, files_per_batch: int = 1,
+                          checkpoint_path: str, files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Start ingesting Parquet files of delivered lines (``FEED_SCHEMA``)
-    from ``source_path``, oldest file first."""
+    from ``source_path``, oldest file first.
+
+    A batch takes files of ``BATCH_BYTES`` together, or ``files_per_batch``
+    files.  Every batch opens the whole state and reports on each part of it,
+    so many small batches cost far more than a few large ones."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     lines = (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(source_path)
     )
     writer = (
