@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.dimensions import build_dim_customer, build_dim_time
 from shelfwise.operators.facts import build_fact_feedback, build_fact_inventory, build_fact_sales
 from shelfwise.operators.keys import assign_surrogate_keys
+from shelfwise.plans.warehouse import Staging, build_warehouse
+from shelfwise.schemas import SALES_COLUMNS
 from shelfwise.session import scratch_path, short_lived_scratch, stored
 from shelfwise.sources.csv_lines import read_stock_list_csv
 from shelfwise.sources.feedback import judge_feedback, read_feedback_raw
@@ -46,6 +48,17 @@ class Deliveries:
                 "stock_list": read_stock_list_csv(self.stock_lines)}
 
 
+def store_first_deliveries(spark: SparkSession, path: str, delivered: Deliveries) -> None:
+    """Build a warehouse from all deliveries so far, and store it at ``path``
+    with the rows behind its tables.  Each order's current version is found
+    once, and later deliveries need no earlier ones."""
+    with new_version(spark, path) as version:
+        rows = {name: stored(rows, f"{version}/staged/{name}") for name, rows in delivered.staged().items()}
+        staging = Staging(rows["orders"].select(*SALES_COLUMNS), rows["reviews"].where("reason is null"), rows["stock_list"], sales_stored=True)
+        for table, built in build_warehouse(staging).tables().items():
+            store_table(built, version, table)
+
+
 def apply_deliveries(spark: SparkSession, path: str, delivered: Deliveries, earlier: Deliveries | None = None) -> DataFrame:
     """Bring the warehouse stored at ``path`` up to date.
 
@@ -55,8 +68,9 @@ def apply_deliveries(spark: SparkSession, path: str, delivered: Deliveries, earl
     stock of a product that was unknown until now enter with it, however old
     they are; those of a product without any order left are taken out.
 
-    A warehouse from a full build has no rows behind its tables yet.  Its first
-    run needs them as ``earlier``; later runs don't.  Readers see the new
+    A warehouse stored without the rows behind its tables (see
+    :func:`store_first_deliveries`) needs them as ``earlier`` in its first run;
+    later runs don't.  Readers see the new
     tables all at once, and a run that breaks off changes nothing.
 
     Returns ``table_name``, ``row_count``, ``added_rows`` and ``removed_rows``;
@@ -65,12 +79,12 @@ def apply_deliveries(spark: SparkSession, path: str, delivered: Deliveries, earl
     """
     current, report = latest_version(spark, path), scratch_path(spark, "delivery-report")
     with short_lived_scratch(spark), new_version(spark, path, overwrite=True) as version:
-        before, added, touched = _stage(spark, current, version, delivered, earlier)
+        before, added, replaced = _stage(spark, current, version, delivered, earlier)
         old = stored_tables(spark, current)
         _store_dimensions(spark, version, old)
         dims = {table: stored_table(spark, version, table) for table in old if table.startswith("dim_")}
         changes = {table: (old[table], rows) for table, rows in dims.items()}
-        for table, (kept, removed, new) in _facts(old, dims["dim_product"], before, added, touched).items():
+        for table, (kept, removed, new) in _facts(old, dims["dim_product"], before, added, replaced).items():
             new = stored(new, scratch_path(spark, table))
             store_table(kept.unionByName(new), version, table)
             changes[table] = removed, new
@@ -82,7 +96,9 @@ def apply_deliveries(spark: SparkSession, path: str, delivered: Deliveries, earl
 def _stage(spark: SparkSession, current: str, version: str, delivered: Deliveries,
            earlier: Deliveries | None) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
     """Stores the rows behind the new tables.  Returns those behind the old
-    ones, what comes in, and the ids of the orders that were delivered."""
+    ones, what comes in, and the ids of the stored orders that were delivered
+    again.  These are few, so Spark can send them to the stored rows, which then
+    needn't be shuffled."""
     if "staged" in names_in(spark, current):
         before = {name: spark.read.parquet(f"{current}/staged/{name}") for name in names_in(spark, f"{current}/staged")}
     elif earlier:
@@ -91,15 +107,15 @@ def _stage(spark: SparkSession, current: str, version: str, delivered: Deliverie
         raise ValueError(f"the first deliveries to {current} need the earlier ones too")
     new = delivered.staged()
     orders = stored(new["orders"], scratch_path(spark, "orders"))
-    touched = orders.select("order_id")
-    rivals = before["orders"].join(touched, "order_id", "left_semi")
+    replaced = stored(before["orders"].select("order_id").join(orders.select("order_id"), "order_id", "left_semi"), scratch_path(spark, "replaced"))
+    rivals = before["orders"].join(replaced, "order_id", "left_semi")
     added = {"orders": current_versions(orders.unionByName(rivals))}
     added |= {name: new[name].join(before[name].select(*LINE), LINE, "left_anti").select(*before[name].columns) for name in ("reviews", "stock_list")}
     added = {name: stored(rows, scratch_path(spark, f"new-{name}")) for name, rows in added.items()}
-    kept = before | {"orders": before["orders"].join(touched, "order_id", "left_anti")}
+    kept = before | {"orders": before["orders"].join(replaced, "order_id", "left_anti")}
     for name, rows in kept.items():
         rows.unionByName(added[name]).write.parquet(f"{version}/staged/{name}")
-    return before, added, touched
+    return before, added, replaced
 
 
 def _with_kept_ids(names: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -134,18 +150,20 @@ def _store_dimensions(spark: SparkSession, version: str, old: dict[str, DataFram
 
 
 def _facts(old: dict[str, DataFrame], products: DataFrame, before: dict[str, DataFrame], added: dict[str, DataFrame],
-           touched: DataFrame) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
+           replaced: DataFrame) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
     """For each fact the stored rows that stay, those that go, and new ones."""
     sales = old["fact_sales"]
-    facts = {"fact_sales": (sales.join(touched, "order_id", "left_anti"), sales.join(touched, "order_id", "left_semi"),
+    facts = {"fact_sales": (sales.join(replaced, "order_id", "left_anti"), sales.join(replaced, "order_id", "left_semi"),
                             build_fact_sales(added["orders"], products))}
-    unknown_before = products.join(old["dim_product"], "product_id", "left_anti").select("product_name")
+    spark = products.sparkSession
+    unknown_before = stored(products.join(old["dim_product"], "product_id", "left_anti").select("product_name"), scratch_path(spark, "new-products"))
+    gone = stored(old["dim_product"].join(products, "product_id", "left_anti").select("product_id"), scratch_path(spark, "gone-products"))
     for table, name, build, key in (("fact_feedback", "reviews", build_fact_feedback, "feedback_id"),
                                     ("fact_inventory", "stock_list", build_fact_inventory, "inventory_id")):
         rows = added[name].unionByName(before[name].join(unknown_before, "product_name", "left_semi").select(*added[name].columns))
         if name == "reviews":
             rows = rows.where("reason is null")
-        facts[table] = (old[table].join(products, "product_id", "left_semi"), old[table].join(products, "product_id", "left_anti"),
+        facts[table] = (old[table].join(gone, "product_id", "left_anti"), old[table].join(gone, "product_id", "left_semi"),
                         _after(build(rows, products), key, old[table]))
     return facts
 

@@ -30,12 +30,14 @@ from shelfwise.sources.warehouse_store import stored_tables
 class Staging:
     """Typed staging rows: current sales, parsed reviews and dated stock
     lists (see :mod:`shelfwise.sources`).  ``inventory_counts`` optionally
-    holds the weekly integer-id stock counts."""
+    holds the weekly integer-id stock counts.  ``sales_stored`` says that the
+    sales are read from storage, so that reading them again costs little."""
 
     sales: DataFrame
     feedback: DataFrame
     stock_list: DataFrame
     inventory_counts: DataFrame | None = None
+    sales_stored: bool = False
 
     def frames(self) -> list[DataFrame]:
         return [df for df in (self.sales, self.feedback, self.stock_list, self.inventory_counts) if df is not None]
@@ -132,7 +134,7 @@ class WarehouseBuild:
         the product ids and the fact both read it; tables built afterwards
         reuse the checkpoint.  A caller that never reads the sales fact
         (the stock reports) never pays for writing it."""
-        return self._staging.sales.checkpoint(eager=True)
+        return self._staging.sales if self._staging.sales_stored else self._staging.sales.checkpoint(eager=True)
 
     def _sales_source(self) -> DataFrame:
         return self.__dict__.get("_sales", self._staging.sales)

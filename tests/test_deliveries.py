@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import deliveries
-from shelfwise.plans.deliveries import Deliveries, apply_deliveries
+from shelfwise.plans.deliveries import Deliveries, apply_deliveries, store_first_deliveries
 from shelfwise.plans.warehouse import Staging, build_warehouse, open_warehouse
 from shelfwise.session import read_table
 from shelfwise.sources.csv_lines import read_stock_list_csv
@@ -100,6 +100,17 @@ def test_nightly_runs_end_in_the_tables_of_a_full_build(spark, tmp_path, parts):
     assert _named(open_warehouse(spark, path).tables()) == after
 
 
+def test_a_warehouse_that_keeps_its_rows_needs_no_earlier_deliveries(spark, tmp_path, parts):
+    path = str(tmp_path / "warehouse")
+    store_first_deliveries(spark, path, parts[0])
+    before = _named(open_warehouse(spark, path).tables())
+    assert before == _named(_build(parts[0]))
+    report = apply_deliveries(spark, path, parts[1])
+    after = _named(open_warehouse(spark, path).tables())
+    assert after == _named(_build(_union(*parts[:2])))
+    _check(spark, path, before, after, report)
+
+
 def test_a_run_that_breaks_off_leaves_the_old_warehouse(spark, tmp_path, parts, monkeypatch):
     path = str(tmp_path / "warehouse")
     write_warehouse(_build(parts[0]), path).collect()
