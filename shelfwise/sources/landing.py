@@ -60,17 +60,21 @@ def numbered_lines(text: DataFrame, root: str, scratch: str) -> DataFrame:
     ``root``.  Spark cuts large files into blocks that different tasks read,
     so a line is first numbered inside its block and then moved behind the
     lines of the blocks before it.  The lines are stored at ``scratch`` in
-    between: read again, files might be cut elsewhere.
+    between, one folder for each source: read again, files might be cut
+    elsewhere.  The blocks are stored too, so that Spark knows how few they are
+    and sends them to the lines instead of shuffling these.
     """
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     name = F.substring(path, len(root) + 2, 1 << 20)
-    lines = stored(text.select(
+    found = text.select(
         _source(name).alias("source"), name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"),
-    ).where("source is not null"), scratch)
+    ).where("source is not null")
+    found.write.partitionBy("source").parquet(f"{scratch}/lines")
+    lines = text.sparkSession.read.schema(found.schema).parquet(f"{scratch}/lines")
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
-        "file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    blocks = stored(lines.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift")), f"{scratch}/blocks")
     return lines.join(blocks, ["file_name", "block"]).select("source", "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 

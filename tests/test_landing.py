@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import shelfwise.jobs as jobs
 from shelfwise.session import scratch_path
-from shelfwise.sources.landing import FEEDS, load_source_files, read_landed
+from shelfwise.sources.landing import FEEDS, load_source_files, numbered_lines, read_landed
+from shelfwise.sources.versions import qualified
 from tests import brute
 
 
@@ -49,6 +50,14 @@ def test_files_that_tasks_share_keep_their_line_numbers(spark, tmp_path):
     assert {r["line_no"]: r["reason"] for r in rejects.collect()} == {2: "not_object", 3: "rating"}
 
 
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    _write(tmp_path, "stock/a.csv", "header\nP1,Mug,1,1,Acme\n")  # made up for the test
+    text = spark.read.option("recursiveFileLookup", "true").text(str(tmp_path))
+    lines = numbered_lines(text, qualified(spark, str(tmp_path)), scratch_path(spark, "lines"))
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["line_no"] for r in lines.collect()) == [1, 2]
+
+
 def test_landed_files_give_the_rows_of_the_line_tables(spark, sf0001, tmp_path):
     tables = {"sales_export": "sales_export_lines", "stock_list": "stock_list_lines", "inventory": "inventory_lines"}
     lines = {source: [(r["file_name"], r["line_no"], r["line"]) for r in brute.rows(sf0001, table)] for source, table in tables.items()}
